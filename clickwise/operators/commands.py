@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwise.functions.columns import computed_once
 from clickwise.functions.text import is_json_object_text, strict_long
 from clickwise.sources.tables import distinct_messages
 
@@ -45,10 +46,10 @@ def _json_fields(text: Column) -> tuple[Column, Column]:
 def annotate_commands(raw: DataFrame) -> DataFrame:
     """Add parsed fields and ``parsed_ok`` (well-formed object with a usable user id)."""
     parsed, well_formed = _json_fields(F.col("value"))
-    with_json = raw.withColumn("_j", parsed).withColumn("_wf", well_formed)
+    with_json = computed_once(raw.withColumn("_j", parsed).withColumn("_wf", well_formed))
     user_id = strict_long(F.col("_j.userId"))
     ok = F.col("_wf") & user_id.isNotNull()
-    return with_json.select(
+    return computed_once(with_json.select(
         *[F.col(c) for c in raw.columns],
         F.col("_j.type").alias("op"),
         user_id.alias("user_id"),
@@ -56,7 +57,7 @@ def annotate_commands(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("_j.reason"), F.lit("")).alias("reason"),
         F.col("_j.timestamp").alias("issued_at"),
         F.coalesce(ok, F.lit(False)).alias("parsed_ok"),
-    )
+    ))
 
 
 def parse_command_rows(raw: DataFrame) -> DataFrame:
@@ -106,7 +107,9 @@ def normalize_block_requests(requests: DataFrame) -> DataFrame:
     ``remove`` with the id taken from the path. Invalid requests keep their op
     and get ``valid = false`` and null fields.
     """
-    parsed, well_formed = _json_fields(F.col("body"))
+    parsed_col, well_formed_col = _json_fields(F.col("body"))
+    requests = computed_once(requests.withColumn("_j", parsed_col).withColumn("_wf", well_formed_col))
+    parsed, well_formed = F.col("_j"), F.col("_wf")
     method = F.col("method")
     is_post = method == "POST"
     is_delete = method == "DELETE"

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.config import ACTIONS
+from clickwise.functions.columns import computed_once
 from clickwise.functions.text import strict_int, strict_long, strip_ascii
 from clickwise.schemas import EVENT_FIELDS
 from clickwise.sources.tables import distinct_messages
@@ -68,14 +69,13 @@ def annotate_lines(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFram
         .when(~required_ok, F.lit("missing_field"))
         .when(~F.col("action").isin(list(actions)), F.lit("unknown_action"))
     )
-    return out.withColumn("reject_reason", reason)
+    return computed_once(out.withColumn("reject_reason", reason))
 
 
 def field_count_check(raw: DataFrame) -> DataFrame:
     """Messages whose payload has exactly ten fields once trailing tabs are removed."""
     msgs = distinct_messages(raw.select("seq", "value"))
-    ok = F.coalesce(F.size(_fields(F.col("value"))) == FIELD_COUNT, F.lit(False))
-    return msgs.filter(ok).select("seq", "value")
+    return msgs.filter(F.size(_fields(F.col("value"))) == FIELD_COUNT).select("seq", "value")
 
 
 def numeric_field_check(raw: DataFrame) -> DataFrame:

@@ -133,12 +133,15 @@ def counters_of(counters: DataFrame, dimension: str, key_name: str,
 def share(counters: DataFrame, dimension: str, key_name: str) -> DataFrame:
     """Each key's percentage of its dimension's total, 2 decimals, halves away from zero.
 
-    The total is a one-row aggregate read back as a scalar subquery, so the
-    rows are never gathered into one partition. Null when the total is 0.
+    Rounded exactly in integers: ``round(100 * c / t, 2) * 100`` is
+    ``(20000 * c + t) div (2 * t)`` for non-negative counts. The total is a
+    one-row aggregate read back as a scalar subquery, so the rows are never
+    gathered into one partition. Null when the total is 0.
     """
     rows = counters.filter(F.col("dimension") == dimension)
     total = rows.agg(F.sum("count").alias("_total")).scalar()
-    pct = F.when(total != 0, F.round(F.col("count").cast("decimal(38,10)") * 100 / total, 2))
+    hundredths = (F.lit(20000) * F.col("count") + total).cast("decimal(38,0)") / (F.lit(2) * total)
+    pct = F.when(total != 0, F.floor(hundredths).cast("decimal(20,0)") / F.lit(100))
     return rows.select(F.col("key").alias(key_name), "count", pct.cast("decimal(5,2)").alias("pct"))
 
 

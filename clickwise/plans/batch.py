@@ -134,8 +134,7 @@ def blacklist_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocked_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = i.accepted_events(i.raw_lines(spark, base_dir)) \
-        .dropDuplicates(["user_id", "batch_time", "seq"])
+    events = i.accepted_events(i.raw_lines(spark, base_dir)).distinct()
     return bl.blocked_event_report(events, i.changelog(spark, base_dir))
 
 

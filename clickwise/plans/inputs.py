@@ -36,13 +36,12 @@ def accepted_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 def gate_events(events: DataFrame, commands: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The clean event log from accepted events and raw command messages.
 
-    Copies of a message share ``seq`` and so also user and batch; removing
-    them after the gate's join on ``(user_id, batch_time)`` reuses that
-    join's partitioning instead of shuffling the events a second time.
+    Copies of a message are identical rows, so they share user and batch;
+    removing them after the gate's join on ``(user_id, batch_time)`` reuses
+    that join's partitioning instead of shuffling the events a second time.
     """
     changelog = command_changelog(commands, settings.interval_seconds)
-    clean = asof_gate(events, changelog).dropDuplicates(["user_id", "batch_time", "seq"])
-    return clean.select(*CLEAN_EVENT_COLUMNS)
+    return asof_gate(events, changelog).select(*CLEAN_EVENT_COLUMNS).distinct()
 
 
 def clean_events(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -37,10 +37,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Keep each message once: rows sharing ``seq`` are one message read twice.
 
-    Implemented as an aggregate on ``seq``, so copies collapse map-side before
-    the shuffle even when one message is repeated very often.
+    Copies of a message are identical rows, so this is a hash aggregate over
+    the whole row; copies collapse map-side before the shuffle even when one
+    message is repeated very often, and no sort is needed.
     """
-    return messages.dropDuplicates(["seq"])
+    return messages.distinct()
 
 
 def distinct_rows(table: DataFrame, key: list[str]) -> DataFrame:
