@@ -21,6 +21,8 @@ from clickwise.operators import presence as pr
 from clickwise.operators import reports as rp
 from clickwise.operators import traffic as tr
 from clickwise.plans import inputs as i
+from clickwise.session import materialize, new_run_dir
+from clickwise.sources import result_store as rs
 from clickwise.sources import tables as t
 
 # The user whose registry entry the lookup job reports.
@@ -85,6 +87,17 @@ def normalize_block_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return i.block_requests(spark, base_dir)
 
 
+def command_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct command messages per status: the monitoring view of bad commands."""
+    return cm.command_report(cm.classify_commands(i.raw_commands(spark, base_dir)))
+
+
+def rejected_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admin requests whose id or body is invalid, so they change nothing."""
+    return bl.rejected_requests(i.block_requests(spark, base_dir)) \
+        .select("request_id", "received_at", "op")
+
+
 def blacklist_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return bl.blacklist_lookup(i.registry(spark, base_dir), LOOKUP_USER_ID)
 
@@ -292,25 +305,64 @@ def online_peak(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- read model ---------------------------------------------------------------------------
 
+def final_state(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The state after all batches and requests, each table computed once.
+
+    The clean log, counters and user table are checkpointed in the shared
+    folder, so every figure derived from them reads the same rows.
+    """
+    clean = materialize(i.clean_events(spark, base_dir))
+    now = i.now(spark, base_dir)
+    counters = materialize(tr.traffic_counters(i.counter_snapshot(spark, base_dir), clean,
+                                               DEFAULT.actions))
+    users = materialize(pr.merge_user_profiles(i.user_profiles(spark, base_dir), clean, now,
+                                               DEFAULT.timeout_seconds))
+    registry = bl.apply_admin_requests(i.registry(spark, base_dir), i.block_requests(spark, base_dir))
+    return {"clean": clean, "now": now, "counters": counters, "users": users, "registry": registry}
+
+
 def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    visits = total_visits(spark, base_dir).scalar()
-    users = user_presence_job(spark, base_dir)
+    state = final_state(spark, base_dir)
     return spark.range(1).select(
-        visits.alias("total_visits"),
-        pr.total_users(users).scalar().alias("total_users"),
-        pr.online_count(users).scalar().alias("online_users"))
+        tr.total_visits(state["counters"]).scalar().alias("total_visits"),
+        pr.total_users(state["users"]).scalar().alias("total_users"),
+        pr.online_count(state["users"]).scalar().alias("online_users"))
 
 
 def dashboard_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = final_state(spark, base_dir)
+    counters, users, now = state["counters"], state["users"], state["now"]
+
+    def ranked(dimension: str, key: str, count: str = "count") -> DataFrame:
+        return rp.ranking(tr.counters_of(counters, dimension, key, count), key, count)
+
+    by_level = pr.online_by_level(users, DEFAULT.levels)
     return rp.overview(
         spark,
-        regions=region_ranking(spark, base_dir),
-        online=online_gauge(spark, base_dir),
-        behaviors=behavior_ranking(spark, base_dir),
-        devices=device_ranking(spark, base_dir),
-        sources=source_ranking(spark, base_dir),
-        levels=level_ranking(spark, base_dir),
-        level_online=online_level_ranking(spark, base_dir),
-        total_users=total_users(spark, base_dir),
-        blacklist=blacklist_listing(spark, base_dir),
+        regions=ranked("region", "region", "visit_count"),
+        online=rp.online_gauge(pr.online_count(users), now),
+        behaviors=ranked("action", "action_type"),
+        devices=ranked("device", "device_type"),
+        sources=ranked("source", "source_type"),
+        levels=ranked("level", "level_type"),
+        level_online=rp.online_level_ranking(by_level, now),
+        total_users=pr.total_users(users),
+        blacklist=rp.blacklist_listing(state["registry"]),
     )
+
+
+def result_table_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the nine result tables (Parquet under the shared folder) and scan them back.
+
+    Returns one row per stored table with its row count, read from the store.
+    """
+    state = final_state(spark, base_dir)
+    folder = new_run_dir(spark, "result-tables")
+    rs.write_tables(rs.result_tables(state["counters"], state["users"], state["registry"],
+                                     state["now"]), folder)
+    counts = [rs.read_table(spark, name, folder).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name in rs.RESULT_TABLES]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out

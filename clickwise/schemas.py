@@ -65,3 +65,11 @@ CLEAN_EVENT = T.StructType([
     T.StructField("duration", T.IntegerType()),
     T.StructField("user_level", T.StringType()),
 ])
+
+
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more field (``StructType.add`` would modify it)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
+
+
+CLEAN_LOG_FILES = with_field(CLEAN_EVENT, "batch_date", T.DateType())

@@ -61,3 +61,16 @@ def apply_job_defaults(spark: SparkSession) -> None:
     """Pin the settings the jobs' semantics depend on (UTC, adaptive execution)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    Used where one derived table feeds several results, so it is computed
+    once and every result reads the same committed rows.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(spark), "clickwise", "checkpoints"))
+    return df.checkpoint(eager=True)

@@ -1,0 +1,72 @@
+"""The live blacklist gate: a command stream blocks and unblocks users while events flow.
+
+Both message streams are parsed with the batch code, tagged (commands 0,
+events 1) and unioned, then grouped by user. Each user's state is a single
+flag, present only while blocked: blocks never expire by time and an unblock
+drops the state. Within a trigger a user's rows are ordered by
+``(batch_time, kind, arrival_time, seq)``, so a batch's commands apply before
+its events. Triggers must hold whole 10-second batches of both streams for
+the output to equal the batch gate; one trigger's rows of a user are held in
+memory together, so ``max_files_per_trigger`` bounds that work.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from clickwise import schemas
+from clickwise.config import DEFAULT, Settings
+from clickwise.functions.shipping import ship_by_value
+from clickwise.operators.batches import with_batch_time
+from clickwise.operators.commands import parse_command_rows, valid_commands
+from clickwise.operators.lines import filter_valid_actions, parse_lines
+
+GATE_STATE = T.StructType([T.StructField("blocked", T.BooleanType())])
+
+_EVENT_TEXT = ("user_name", "action", "page", "event_time", "region", "device", "source", "user_level")
+_CLEAN = list(schemas.CLEAN_EVENT_COLUMNS)
+
+
+def tagged_union(lines: DataFrame, commands: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Accepted events and valid commands as one stream of tagged rows."""
+    events = with_batch_time(filter_valid_actions(parse_lines(lines), settings.actions),
+                             settings.interval_seconds)
+    cmds = with_batch_time(valid_commands(parse_command_rows(commands)), settings.interval_seconds)
+    event_rows = events.select(
+        F.lit(1).alias("kind"), "seq", "arrival_time", "batch_time", "user_id",
+        F.lit(None).cast("string").alias("op"), *_EVENT_TEXT, "duration")
+    command_rows = cmds.select(
+        F.lit(0).alias("kind"), "seq", "arrival_time", "batch_time", "user_id", "op",
+        *[F.lit(None).cast("string").alias(c) for c in _EVENT_TEXT],
+        F.lit(None).cast("int").alias("duration"))
+    return event_rows.unionByName(command_rows)
+
+
+def _gate_user(key, frames, state):
+    rows = pd.concat(list(frames), ignore_index=True)
+    rows = rows.sort_values(["batch_time", "kind", "arrival_time", "seq"], kind="stable")
+    was_blocked = bool(state.get[0]) if state.exists else False
+    # 1.0 after an add, 0.0 after a remove, carried forward over the events.
+    blocked_after = rows["op"].map({"add": 1.0, "remove": 0.0}).where(rows["kind"] == 0)
+    blocked_after = blocked_after.ffill().fillna(1.0 if was_blocked else 0.0)
+    keep = (rows["kind"] == 1) & (blocked_after == 0.0)
+    blocked = bool(blocked_after.iloc[-1] == 1.0) if len(rows) else was_blocked
+    if blocked:
+        state.update((True,))
+    elif state.exists:
+        state.remove()
+    out = rows.loc[keep, _CLEAN]
+    if len(out):
+        out = out.astype({"duration": "int32", "user_id": "int64", "seq": "int64"})
+        yield out
+
+
+def stream_gate(tagged: DataFrame) -> DataFrame:
+    """Apply the per-user block state to a tagged stream; emits clean events once."""
+    ship_by_value()
+    return tagged.groupBy("user_id").applyInPandasWithState(
+        _gate_user, schemas.CLEAN_EVENT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)

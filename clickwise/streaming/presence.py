@@ -1,0 +1,124 @@
+"""Live user presence: per-user state with an event-time timeout.
+
+The clean event stream is grouped by user. A user's state holds the
+first-sight profile, first and last active batch, the number of active
+batches and the online flag. Every trigger emits the changed users; when the
+watermark (the latest batch end seen on the behavior stream, delay 0) passes
+``last_seen + timeout``, the timeout emits the user offline and keeps the
+profile. Batch ticks from every behavior message, valid or not, are unioned
+in so the clock advances even when no clean event arrives.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from clickwise.config import DEFAULT, Settings
+from clickwise.functions.shipping import ship_by_value
+from clickwise.functions.time import batch_end
+
+PRESENCE_STATE = T.StructType([
+    T.StructField("user_name", T.StringType()),
+    T.StructField("user_level", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("first_us", T.LongType()),
+    T.StructField("last_us", T.LongType()),
+    T.StructField("visits", T.LongType()),
+    T.StructField("online", T.BooleanType()),
+])
+
+USER_ROW = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("user_level", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("first_seen", T.TimestampType()),
+    T.StructField("last_seen", T.TimestampType()),
+    T.StructField("total_visits", T.LongType()),
+    T.StructField("is_online", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+])
+
+_COLUMNS = ["user_id", "user_name", "user_level", "region", "seq", "batch_time", "kind"]
+
+
+def presence_input(clean: DataFrame, lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean events (kind 1) and one batch tick per behavior message (kind 2), watermarked."""
+    events = clean.select("user_id", "user_name", "user_level", "region", "seq", "batch_time",
+                          F.lit(1).alias("kind"))
+    ticks = lines.select(
+        F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("user_name"),
+        F.lit(None).cast("string").alias("user_level"), F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("bigint").alias("seq"),
+        batch_end(F.col("arrival_time"), settings.interval_seconds).alias("batch_time"),
+        F.lit(2).alias("kind"))
+    return (events.unionByName(ticks).withWatermark("batch_time", "0 seconds")
+            .dropDuplicatesWithinWatermark(["user_id", "seq", "batch_time", "kind"]))
+
+
+def _micros(ts: pd.Series) -> pd.Series:
+    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
+
+
+def _row(user_id, s, online: bool) -> pd.DataFrame:
+    name, level, region, first_us, last_us, visits, _ = s
+    return pd.DataFrame({
+        "user_id": [user_id], "user_name": [name], "user_level": [level], "region": [region],
+        "first_seen": [pd.Timestamp(first_us, unit="us")], "last_seen": [pd.Timestamp(last_us, unit="us")],
+        "total_visits": [visits], "is_online": [1 if online else 0], "status": ["active"],
+    }).astype({"user_id": "int64", "total_visits": "int64", "is_online": "int32"})
+
+
+def presence_function(timeout_seconds: int):
+    timeout_ms = timeout_seconds * 1000
+
+    def update(key, frames, state):
+        user_id = key[0]
+        if user_id is None:
+            for _ in frames:
+                pass
+            return
+        if state.hasTimedOut:
+            s = tuple(state.get)
+            s = s[:6] + (False,)
+            state.update(s)
+            yield _row(user_id, s, False)
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        rows = rows[rows["kind"] == 1]
+        if rows.empty:
+            return
+        rows = rows.assign(_us=_micros(rows["batch_time"])).sort_values(["_us", "seq"], kind="stable")
+        batches = set(rows["_us"].tolist())
+        if state.exists:
+            name, level, region, first_us, last_us, visits, _ = tuple(state.get)
+            new_batches = batches - {last_us}
+            first_us = min(first_us, min(batches))
+        else:
+            head = rows.iloc[0]
+            name, level, region = head["user_name"], head["user_level"], head["region"]
+            first_us, last_us, visits = min(batches), None, 0
+            new_batches = batches
+        last_us = max(batches) if last_us is None else max(last_us, max(batches))
+        visits = int(visits) + len(new_batches)
+        expires_ms = last_us // 1000 + timeout_ms
+        online = expires_ms >= state.getCurrentWatermarkMs()
+        s = (name, level, region, int(first_us), int(last_us), visits, online)
+        state.update(s)
+        if online:
+            state.setTimeoutTimestamp(expires_ms)
+        yield _row(user_id, s, online)
+
+    return update
+
+
+def live_presence(presence_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Changed user rows after each trigger, offline rows when the timeout passes."""
+    ship_by_value()
+    return presence_rows.groupBy("user_id").applyInPandasWithState(
+        presence_function(settings.timeout_seconds), USER_ROW, PRESENCE_STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
