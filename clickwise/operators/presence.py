@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from clickwise.config import BATCH_INTERVAL_SECONDS, LEVELS, ONLINE_TIMEOUT_SECONDS
 from clickwise.functions.time import seconds_before
+from clickwise.session import materialize
 
 USER_COLUMNS = ("user_id", "user_name", "user_level", "region", "first_seen",
                 "last_seen", "total_visits", "is_online", "status")
@@ -190,10 +191,10 @@ def online_timeline(clean: DataFrame, now: Column,
     batch ends it covers and the distinct users per end are counted; the
     counts are joined onto the dense series of batch ends up to ``now``.
     """
-    pairs = batch_active_users(clean)
+    pairs = materialize(batch_active_users(clean))
     covered = _covered_batches(pairs, interval_seconds, timeout_seconds).distinct()
     counts = covered.groupBy(F.col("b").alias("batch_time")).agg(F.count(F.lit(1)).alias("_n"))
-    start = clean.agg(F.min("batch_time").alias("_first"))
+    start = pairs.agg(F.min("batch_time").alias("_first"))
     series = batch_series(F.col("_first"), now, interval_seconds, start)
     return (series.join(counts, "batch_time", "left")
             .select("batch_time", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("online_users")))
@@ -209,14 +210,15 @@ def approx_online_timeline(clean: DataFrame, now: Column,
     ``b`` is the union of the sketches of the batches in ``[b - timeout, b]``.
     No per-user rows are spread or deduplicated.
     """
-    per_batch = clean.groupBy("batch_time").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_sk"))
+    per_batch = materialize(
+        clean.groupBy("batch_time").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_sk")))
+    start = per_batch.agg(F.min("batch_time").alias("_first"))
     steps = timeout_seconds // interval_seconds
     spread = per_batch.select(
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda k: F.col("batch_time")
                               + F.make_dt_interval(secs=k * F.lit(interval_seconds)))).alias("b"), "_sk")
     est = (spread.groupBy(F.col("b").alias("batch_time"))
            .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_n")))
-    start = clean.agg(F.min("batch_time").alias("_first"))
     series = batch_series(F.col("_first"), now, interval_seconds, start)
     return (series.join(est, "batch_time", "left")
             .select("batch_time", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("online_users")))

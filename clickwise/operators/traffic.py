@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from clickwise.config import ACTIONS, DIMENSION_COLUMNS
+from clickwise.session import materialize
 
 COUNTER_COLUMNS = ("dimension", "key", "count", "update_time")
 
@@ -88,30 +89,58 @@ def running_counters(clean: DataFrame) -> DataFrame:
                             F.sum("_n").over(w).cast("bigint").alias("count"))
 
 
+def _merge_counts(snapshot: DataFrame, delta: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Stored counts plus a delta, in one union and one small aggregate.
+
+    Snapshot rows (source 0), delta rows (source 1) and optional zero seed
+    rows (source 2) are unioned and summed per key; ``update_time`` is the
+    delta's when the key is in the delta, else the snapshot's, else null.
+    No full outer join and no self-join, so each input is computed once.
+    """
+    parts = [
+        snapshot.select("dimension", "key", "count", "update_time", F.lit(0).alias("_src")),
+        delta.select("dimension", "key", "count", "update_time", F.lit(1).alias("_src")),
+    ]
+    if seed is not None:
+        parts.append(seed.select("dimension", "key", F.lit(0).cast("bigint").alias("count"),
+                                 F.lit(None).cast("timestamp").alias("update_time"),
+                                 F.lit(2).alias("_src")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    in_delta = F.max(F.when(F.col("_src") == 1, F.lit(True)))
+    merged = rows.groupBy("dimension", "key").agg(
+        F.sum("count").cast("bigint").alias("count"),
+        in_delta.alias("_in_delta"),
+        F.max(F.when(F.col("_src") == 1, F.col("update_time"))).alias("_d_time"),
+        F.max(F.when(F.col("_src") == 0, F.col("update_time"))).alias("_s_time"),
+        F.max(F.when(F.col("_src") != 2, F.lit(True))).alias("_real"))
+    if seed is not None:
+        merged = merged.filter(F.col("_real").isNotNull() | (F.col("dimension") == "action"))
+    return merged.select(
+        "dimension", "key", "count",
+        F.when(F.col("_in_delta").isNotNull(), F.col("_d_time")).otherwise(F.col("_s_time"))
+        .alias("update_time"))
+
+
 def counter_upsert(snapshot: DataFrame, delta: DataFrame) -> DataFrame:
     """Add a delta of counts to stored counters.
 
     New keys are inserted, existing ones added to; only touched rows get the
     delta's ``update_time``. No zero rows are seeded.
     """
-    s = snapshot.select("dimension", "key", F.col("count").alias("_s_count"),
-                        F.col("update_time").alias("_s_time"))
-    d = delta.select("dimension", "key", F.col("count").alias("_d_count"),
-                     F.col("update_time").alias("_d_time"))
-    merged = s.join(d, ["dimension", "key"], "full")
-    return merged.select(
-        "dimension", "key",
-        (F.coalesce(F.col("_s_count"), F.lit(0)) + F.coalesce(F.col("_d_count"), F.lit(0)))
-        .cast("bigint").alias("count"),
-        F.when(F.col("_d_count").isNotNull(), F.col("_d_time")).otherwise(F.col("_s_time"))
-        .alias("update_time"))
+    return _merge_counts(snapshot, delta)
+
+
+def _action_seed(spark: SparkSession, actions: Sequence[str]) -> DataFrame:
+    return action_domain(spark, actions).select(F.lit("action").alias("dimension"),
+                                                F.col("action_type").alias("key"))
 
 
 def seed_missing_counters(counters: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFrame:
     """Add a zero row for every known action missing under dimension ``action``."""
-    domain = action_domain(counters.sparkSession, actions).select(
-        F.lit("action").alias("dimension"), F.col("action_type").alias("key"))
-    missing = (domain.join(counters.select("dimension", "key"), ["dimension", "key"], "left_anti")
+    missing = (_action_seed(counters.sparkSession, actions)
+               .join(counters.select("dimension", "key"), ["dimension", "key"], "left_anti")
                .select("dimension", "key", F.lit(0).cast("bigint").alias("count"),
                        F.lit(None).cast("timestamp").alias("update_time")))
     return counters.select(*COUNTER_COLUMNS).unionByName(missing)
@@ -120,7 +149,7 @@ def seed_missing_counters(counters: DataFrame, actions: Sequence[str] = ACTIONS)
 def traffic_counters(snapshot: DataFrame, clean: DataFrame,
                      actions: Sequence[str] = ACTIONS) -> DataFrame:
     """The five stored counters after adding the clean events, actions seeded at 0."""
-    return seed_missing_counters(counter_upsert(snapshot, clean_counts(clean)), actions)
+    return _merge_counts(snapshot, clean_counts(clean), _action_seed(clean.sparkSession, actions))
 
 
 def counters_of(counters: DataFrame, dimension: str, key_name: str,
@@ -138,7 +167,7 @@ def share(counters: DataFrame, dimension: str, key_name: str) -> DataFrame:
     one-row aggregate read back as a scalar subquery, so the rows are never
     gathered into one partition. Null when the total is 0.
     """
-    rows = counters.filter(F.col("dimension") == dimension)
+    rows = materialize(counters.filter(F.col("dimension") == dimension))
     total = rows.agg(F.sum("count").alias("_total")).scalar()
     hundredths = (F.lit(20000) * F.col("count") + total).cast("decimal(38,0)") / (F.lit(2) * total)
     pct = F.when(total != 0, F.floor(hundredths).cast("decimal(20,0)") / F.lit(100))
@@ -151,13 +180,22 @@ def total_visits(counters: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_visits")))
 
 
-def counter_reconciliation(counters: DataFrame, snapshot: DataFrame, clean: DataFrame) -> DataFrame:
-    """Per dimension: did the counters grow by exactly the number of clean events?"""
+def counter_reconciliation(snapshot: DataFrame, clean: DataFrame,
+                           actions: Sequence[str] = ACTIONS) -> DataFrame:
+    """Per dimension: did the counters grow by exactly the number of clean events?
+
+    The clean events are counted once into the delta; every event adds one
+    row to each dimension, so the region rows of the delta sum to the number
+    of clean events.
+    """
     spark = clean.sparkSession
+    delta = materialize(clean_counts(clean))
+    counters = _merge_counts(snapshot, delta, _action_seed(spark, actions))
     dims = spark.createDataFrame([(d,) for d, _ in DIMENSION_COLUMNS], "dimension string")
     after = counters.groupBy("dimension").agg(F.sum("count").alias("_after"))
     before = snapshot.groupBy("dimension").agg(F.sum("count").alias("_before"))
-    events = clean.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    events = delta.filter(F.col("dimension") == "region").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
     out = (dims.join(after, "dimension", "left").join(before, "dimension", "left")
            .select("dimension", events.alias("clean_events"),
                    (F.coalesce(F.col("_after"), F.lit(0)) - F.coalesce(F.col("_before"), F.lit(0)))

@@ -204,10 +204,8 @@ def source_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def counter_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    snapshot = i.counter_snapshot(spark, base_dir)
-    clean = i.clean_events(spark, base_dir)
-    return tr.counter_reconciliation(tr.traffic_counters(snapshot, clean, DEFAULT.actions),
-                                     snapshot, clean)
+    return tr.counter_reconciliation(i.counter_snapshot(spark, base_dir),
+                                     i.clean_events(spark, base_dir), DEFAULT.actions)
 
 
 def region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,7 +279,7 @@ def online_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def online_gauge_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.online_gauges(user_presence_job(spark, base_dir), i.now(spark, base_dir),
+    return pr.online_gauges(materialize(user_presence_job(spark, base_dir)), i.now(spark, base_dir),
                             DEFAULT.levels)
 
 
