@@ -385,3 +385,15 @@ DASHBOARD_TOTALS_SQL = _with("""
 SELECT (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM counters WHERE dimension = 'region') AS total_visits,
   (SELECT CAST(count(*) AS BIGINT) FROM presence) AS total_users,
   (SELECT CAST(count(*) FILTER (WHERE is_online = 1) AS BIGINT) FROM presence) AS online_users""")
+DISTINCT_BEHAVIOR_MESSAGES_SQL = (
+    "SELECT DISTINCT seq, timezone('UTC', arrival_time) AS arrival_time, value FROM behavior_lines")
+DISTINCT_COMMAND_MESSAGES_SQL = (
+    "SELECT DISTINCT seq, timezone('UTC', arrival_time) AS arrival_time, value FROM blacklist_commands")
+CLEAN_EVENT_COUNTS_SQL = _with(
+    "SELECT dimension, key, CAST(count(*) AS BIGINT) AS count FROM dims GROUP BY dimension, key")
+COMMAND_STATUS_COUNTS_SQL = _with("""
+SELECT status, CAST(count(*) AS BIGINT) AS messages FROM (
+  SELECT CASE WHEN NOT wf OR user_id IS NULL THEN 'unparseable'
+    WHEN op IN ('add', 'remove') THEN op ELSE 'unknown' END AS status FROM cmd_typed)
+GROUP BY status""")
+REJECTED_REQUESTS_SQL = _with("SELECT request_id, received_at, op FROM requests WHERE NOT valid")

@@ -80,3 +80,16 @@ def test_job_matches_sql(spark, cons, name, scale):
     base, con = cons[scale]
     job, sql = CASES[name]
     assert_same(job(spark, base), con, sql)
+
+
+EXTRA = {
+    "command_report": (q.command_report, ref.COMMAND_STATUS_COUNTS_SQL),
+    "rejected_requests": (q.rejected_requests, ref.REJECTED_REQUESTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(EXTRA))
+def test_report_matches_sql(spark, cons, name):
+    base, con = cons["odd"]
+    job, sql = EXTRA[name]
+    assert_same(job(spark, base), con, sql)
