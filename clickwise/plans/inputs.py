@@ -19,7 +19,8 @@ from clickwise.sources import tables as t
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return t.read_table(spark, base_dir, t.BEHAVIOR_LINES)
+    """The behavior log, spread over the session's cores when stored in few row groups."""
+    return t.spread(t.read_table(spark, base_dir, t.BEHAVIOR_LINES))
 
 
 def raw_commands(spark: SparkSession, base_dir: str) -> DataFrame:
