@@ -146,7 +146,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     """All columns plus the token ids (little-endian unsigned 32-bit integers, as binary) and the bytes they decode to.
 
     Special tokens in a text are ordinary text. Null and empty texts have no ids. Every row is encoded on its own,
-    so repeated rows don't matter.
+    so repeated rows don't matter. Columns with the names of the new ones are replaced.
     """
     ship_by_value()
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
 
     code = F.pandas_udf(run, "ids binary, decoded binary")
     return (docs.withColumn("_code", code(F.col(text_col)))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_code.ids").alias(ids_col),
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)], F.col("_code.ids").alias(ids_col),
                     F.col("_code.decoded").alias(decoded_col)))
 
 

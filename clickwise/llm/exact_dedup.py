@@ -62,7 +62,8 @@ def ingest(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"))
     groups = materialize(rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("n")))
     index.append(groups.join(index.rows().hint("merge"), "digest", "left_anti"))
-    known = groups.select("digest", "n").join(index.rows().hint("merge"), "digest")
+    # Written down, so that Spark can split the join with the documents where one text is very common.
+    known = materialize(groups.select("digest", "n").join(index.rows().hint("merge"), "digest"))
     return (rows.join(known, "digest")
             .select(F.col("id").alias(id_col), "keep_id", F.col("n").alias("group_size"),
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

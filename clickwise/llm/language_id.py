@@ -107,7 +107,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", smoot
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred",
             score_col: str = "score") -> DataFrame:
-    """All columns plus the predicted language and its posterior probability.
+    """All columns plus the predicted language and its posterior probability; columns of these names are replaced.
 
     ``und`` with score 0 stands for null text, text without a letter, and a model without languages.
     Ties go to the language first in the alphabet.
@@ -140,7 +140,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_
 
     guess = F.pandas_udf(score, "lang string, score double")
     return (docs.withColumn("_guess", guess(F.col(text_col)))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_guess.lang").alias(lang_col),
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c not in (lang_col, score_col)], F.col("_guess.lang").alias(lang_col),
                     F.col("_guess.score").alias(score_col)))
 
 

@@ -55,7 +55,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A line goes if it lies in a run of ``min_lines`` or more lines that occurred before, in a smaller id or
     further up; lines are equal when they are so after trimming spaces. Every deleted line stays at an earlier
-    place. Returns all columns and rows, plus ``n_lines`` and ``n_deleted``. Null text, and documents of fewer
+    place. Returns all columns and rows, plus ``n_lines`` and ``n_deleted`` (columns of these names are replaced). Null text, and documents of fewer
     lines, stay as they are. Rows that repeat an id and text are one document and are treated alike; null ids
     come first in the order.
     """
@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return lines.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+    return lines.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_deleted")],
                         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
                         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_deleted"))
 
