@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
+from clickwise.llm.tasks import in_parts, prepare
 
 # Letters or digits with one space before them, contractions, other signs, then white space.
 SPLIT_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-BATCH_CHARS = 1 << 20  # of distinct words in one query
-CACHE_WORDS = 400_000  # kept by a task; with more, it starts afresh
-
+PART_CHARS = 1 << 20  # of texts split and encoded together
+BATCH_CHARS = 1 << 19  # of distinct words in one query
+CACHE_WORDS = 300_000  # kept by a task; with more, it starts afresh
 LONG_WORD = 512  # characters; contracted many pairs at a time
 
 # The tokens a word ends with, in order, with their bytes.
@@ -101,7 +101,7 @@ class WordCoder:
     def __init__(self, tokens: pa.Table, merges: pa.Table, of_byte: np.ndarray) -> None:
         import duckdb
 
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "700MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         self.of_byte = of_byte
         for name, table in (("vocabulary", tokens), ("merges", merges)):
             self.db.register("given", table)
@@ -148,20 +148,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     Special tokens in a text are ordinary text. Null and empty texts have no ids. Every row is encoded on its own,
     so repeated rows don't matter. Columns with the names of the new ones are replaced.
     """
-    ship_by_value()
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import regex
 
         split, coder = regex.compile(SPLIT_PATTERN), WordCoder(*shared.value)
-        for batch in batches:
-            texts = [split.findall(t) for t in batch.fillna("")]
+        for part in (part for batch in batches for part in in_parts(batch.fillna("").tolist(), PART_CHARS)):
+            texts = [split.findall(t) for t in part]
             if len(coder.known) > CACHE_WORDS:
                 coder.known.clear()
             coder.learn(set().union(*texts))
-            pairs = [[coder.known[w] for w in words] for words in texts]
-            yield pd.DataFrame({"ids": [b"".join(p[0] for p in x) for x in pairs], "decoded": [b"".join(p[1] for p in x) for x in pairs]})
+            yield pd.DataFrame({"ids": [b"".join([coder.known[w][0] for w in words]) for words in texts],
+                                "decoded": [b"".join([coder.known[w][1] for w in words]) for words in texts]})
 
     code = F.pandas_udf(run, "ids binary, decoded binary")
     return (docs.withColumn("_code", code(F.col(text_col)))

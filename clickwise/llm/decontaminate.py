@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
 from clickwise.llm.bitmaps import build_bitmap, maybe_in
 from clickwise.llm.shingles import PLAIN_WORDS, Powers, shingle_sets
+from clickwise.llm.tasks import prepare
 from clickwise.session import materialize
 
 WORDS = 5
@@ -45,7 +45,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Words are compared in lower case and without punctuation. Null and empty texts hold nothing; items with fewer words
     than a shingle say too little and are never found. Rows that repeat an id and text count once. Null ids are kept.
     """
-    ship_by_value()
+    prepare(docs.sparkSession)
     sets = materialize(item_shingles(items, item_col, item_text_col, words).distinct())
     size = F.size("shingles")
     # Partitions double in size; the largest size in each sets how many hashes its items need.

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
+from clickwise.llm.tasks import in_parts, prepare
+
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
@@ -42,19 +43,6 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about a bounded length in all; a longer text comes alone."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > CHUNK_CHARS:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
 def _grams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams that start at each character (one row per order), and where each text starts.
 
@@ -76,7 +64,7 @@ def _grams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", smoothing: float = 0.5) -> LanguageModel:
     """Fit on every row with a language and a text; with none, the model knows no language."""
-    ship_by_value()
+    prepare(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(_letters())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +72,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", smoot
         for batch in batches:
             for lang, part in batch.groupby("lang"):
                 total = sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                for texts in _chunks(part["text"].tolist()):
+                for texts in in_parts(part["text"].tolist(), CHUNK_CHARS):
                     total += np.bincount(_grams(texts, letters)[0].ravel(), minlength=BUCKETS)
         for lang, total in sums.items():
             at = np.flatnonzero(total)
@@ -112,7 +100,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_
     ``und`` with score 0 stands for null text, text without a letter, and a model without languages.
     Ties go to the language first in the alphabet.
     """
-    ship_by_value()
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_prob, model.log_prior, _letters()))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -120,7 +108,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_
         for batch in batches:
             texts = batch.fillna("").tolist()
             langs, scores = [], []
-            for part in _chunks(texts):
+            for part in in_parts(texts, CHUNK_CHARS):
                 likely = np.zeros((len(part), len(languages)))
                 if languages:
                     rows, starts = _grams(part, letters)

@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
 from clickwise.llm.bitmaps import build_bitmap, maybe_in
 from clickwise.llm.components import components
 from clickwise.llm.shingles import SPACED_WORDS, Powers, shingle_sets
+from clickwise.llm.tasks import prepare
 from clickwise.session import materialize
 
 WORDS = 5
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a shingle has its whole sequence as one; one without words, or with null text, links with nothing and is its own
     component. Ids are integers; null ids stay alone, and repeated rows of one id count as copies. Other columns are ignored.
     """
-    ship_by_value()
+    prepare(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     # Only shingles in this part of the hash range are counted: twice as many as a linked set may lack.

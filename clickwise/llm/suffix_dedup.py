@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
 from clickwise.llm.bitmaps import build_bitmap, maybe_in
 from clickwise.llm.shingles import BYTE_HASHES, Powers, mix
 from clickwise.llm.suffix_array import equal_prefixes, suffix_array
+from clickwise.llm.tasks import prepare
 from clickwise.session import materialize
 
 LENGTH = 50
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the text as it came. Null texts count as empty. Ids are integers that name one document each: a row with a null
     id loses nothing, and rows that repeat an id are treated as one document, of which all copies lose the same.
     """
-    ship_by_value()
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length)
     spans = windows.groupBy("doc").agg(F.collect_set(F.struct("a", "b")).alias("spans"))

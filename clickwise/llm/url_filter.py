@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.shipping import ship_by_value
 from clickwise.llm.bitmaps import build_bitmap, maybe_in
+from clickwise.llm.tasks import prepare
 from clickwise.session import materialize
 
 BITS_PER_KEY = 8
@@ -108,7 +108,7 @@ def build_cascade(keys: DataFrame) -> list[np.ndarray]:
     Raises ValueError if the listed keys don't fit a level of ``MAX_BITS``: build one cascade for each of several
     hash ranges of the keys then.
     """
-    ship_by_value()
+    prepare(keys.sparkSession)
     inside, outside = materialize(keys.filter("listed").select("key")), materialize(keys.filter("NOT listed").select("key"))
     levels: list[np.ndarray] = []
     while (n := inside.count()) > 0:
@@ -125,7 +125,7 @@ def in_cascade(key: Column, levels: list[np.ndarray], spark) -> Column:
     """Whether the key is listed; exact for keys of the universe. An empty cascade lists nothing."""
     if not levels:
         return F.lit(False)
-    ship_by_value()
+    prepare(spark)
     shared = spark.sparkContext.broadcast(levels)
 
     def test(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
