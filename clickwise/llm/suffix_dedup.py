@@ -22,7 +22,7 @@ from clickwise.llm.bitmaps import build_bitmap, maybe_in
 from clickwise.llm.shingles import BYTE_HASHES, Powers, mix
 from clickwise.llm.suffix_array import equal_prefixes, suffix_array
 from clickwise.llm.tasks import prepare
-from clickwise.session import materialize
+from clickwise.session import stored
 
 LENGTH = 50
 ANCHOR = 16
@@ -135,8 +135,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 found = found[maybe_in(wanted.value, found["anchor"].to_numpy())]
                 yield found.assign(doc=batch["doc"].to_numpy()[found["row"]])[["doc", "anchor", "run", "start", "stop"]]
 
-    held = materialize(docs.mapInPandas(places, "doc bigint, anchor bigint, run bigint, start int, stop int"))
-    distinct = materialize(held.groupBy("anchor", "run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
+    held = stored(docs.mapInPandas(places, "doc bigint, anchor bigint, run bigint, start int, stop int"))
+    distinct = stored(held.groupBy("anchor", "run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
     edges = distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).filter("a != b").select("anchor")
     at_edges = context.broadcast(build_bitmap(edges, "anchor"))
 
@@ -150,7 +150,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     texts[r][a:b + length - 1] for r, a, b in zip(found["row"], found["start"], found["stop"])]})
 
     texts = docs.mapInPandas(contents, "anchor bigint, run bigint, text binary").distinct()
-    texts = materialize(texts.join(distinct.select("anchor", "run", F.col("first").alias("doc")), ["anchor", "run"]))
+    texts = stored(texts.join(distinct.select("anchor", "run", F.col("first").alias("doc")), ["anchor", "run"]))
     shards = 1 + int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
     partly = (texts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
               .applyInPandas(lambda batch: earlier_windows(batch, length), "run bigint, a int, b int"))
