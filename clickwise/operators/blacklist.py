@@ -5,12 +5,9 @@ batch ``b`` when their last valid command among those with ``batch_time <= b``
 is ``add``, so within a batch commands apply before events. Blocking never
 removes earlier events and unblocking restores none.
 
-The as-of gate is resolved on distinct ``(user_id, batch_time)`` pairs, not on
-events: a user's pairs are bounded by the number of batches however many
-events they send, so a crawler holding a large share of the traffic does not
-put its events into one task. The events are then matched against the
-blocked pairs with an equi-join on both columns, which spreads a hot user over
-all of its batches.
+The as-of gate follows from the commands alone: they give the spans in which each user
+is blocked, cut into hours. Events meet the spans of their own user and hour, so the log is read once and
+a crawler that sends a large share of the traffic is spread over its hours.
 """
 
 from __future__ import annotations
@@ -54,42 +51,41 @@ def batch_command_state(changelog: DataFrame) -> DataFrame:
             .agg(F.max_by("op", _command_order()).alias("op")))
 
 
-def blocked_pairs(pairs: DataFrame, changelog: DataFrame) -> DataFrame:
-    """The ``(user_id, batch_time)`` pairs whose user is blocked as of that batch.
+def blocked_spans(changelog: DataFrame) -> DataFrame:
+    """From which batch (``_from``) until before which (``_until``, null if still so) each user is blocked.
 
-    Only users with a command can be blocked, so the pairs are first narrowed
-    to them. Each remaining user's batch rows and command batches are merged
-    in batch order (commands first) and the last op is carried forward.
+    The window runs over a user's command batches, which are few next to the events.
     """
-    command_state = batch_command_state(changelog)
-    command_users = command_state.select("user_id").distinct()
-    candidates = pairs.join(command_users, "user_id", "left_semi")
-    rows = (candidates.select("user_id", "batch_time", F.lit(1).alias("_kind"),
-                              F.lit(None).cast("string").alias("op"))
-            .unionByName(command_state.select("user_id", "batch_time",
-                                              F.lit(0).alias("_kind"), "op")))
-    w = (Window.partitionBy("user_id").orderBy("batch_time", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    state = rows.withColumn("_state", F.last("op", ignorenulls=True).over(w))
-    return (state.filter((F.col("_kind") == 1) & (F.col("_state") == "add"))
-            .select("user_id", "batch_time"))
+    following = F.lead("batch_time").over(Window.partitionBy("user_id").orderBy("batch_time"))
+    return (batch_command_state(changelog).withColumn("_until", following).filter(F.col("op") == "add")
+            .select("user_id", F.col("batch_time").alias("_from"), "_until"))
 
 
-def asof_gate(events: DataFrame, changelog: DataFrame) -> DataFrame:
-    """Drop each event whose user is blocked as of the event's own batch.
+def with_blocked(events: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Add ``_blocked``: whether the event's user is blocked as of the event's own batch.
 
-    ``events`` needs ``user_id`` and ``batch_time``. The blocked pairs are
-    small next to the events; adaptive execution broadcasts them when their
-    measured size allows and otherwise shuffles both sides on the pair.
+    Each event matches one span at most, since a user's spans don't overlap.
     """
-    pairs = events.select("user_id", "batch_time").distinct()
-    return events.join(blocked_pairs(pairs, changelog), ["user_id", "batch_time"], "left_anti")
+    spans = blocked_spans(changelog)
+    hour = lambda column: F.date_trunc("hour", column)
+    lasting = spans.filter(F.col("_until").isNull()).select("user_id", F.col("_from").alias("_since"))
+    ended = spans.filter(F.col("_until").isNotNull()).withColumn(
+        "_hour", F.explode(F.sequence(hour("_from"), hour("_until"), F.expr("INTERVAL 1 HOUR"))))
+    in_span = ((events["user_id"] == ended["user_id"]) & (hour(events["batch_time"]) == F.col("_hour"))
+               & (events["batch_time"] >= F.col("_from")) & (events["batch_time"] < F.col("_until")))
+    joined = events.join(ended, in_span, "left").drop(ended["user_id"]).join(lasting, "user_id", "left")
+    blocked = F.col("_hour").isNotNull() | F.coalesce(F.col("batch_time") >= F.col("_since"), F.lit(False))
+    return joined.select(*events.columns, blocked.alias("_blocked"))
+
+
+def asof_gate(events: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Drop each event whose user is blocked as of the event's own batch."""
+    return with_blocked(events, changelog).filter(~F.col("_blocked")).drop("_blocked")
 
 
 def blocked_events(events: DataFrame, changelog: DataFrame) -> DataFrame:
     """The events the as-of gate drops."""
-    pairs = events.select("user_id", "batch_time").distinct()
-    return events.join(blocked_pairs(pairs, changelog), ["user_id", "batch_time"], "left_semi")
+    return with_blocked(events, changelog).filter("_blocked").drop("_blocked")
 
 
 def drop_blacklisted(events: DataFrame, blocked_users: DataFrame) -> DataFrame:

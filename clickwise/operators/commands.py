@@ -17,7 +17,7 @@ from clickwise.functions.columns import computed_once
 from clickwise.functions.text import is_json_object_text, strict_long
 from clickwise.sources.tables import distinct_messages
 
-CORRUPT = "_corrupt_record"
+END_MARK = "end_mark"
 
 COMMAND_JSON = T.StructType([
     T.StructField("type", T.StringType()),
@@ -25,10 +25,10 @@ COMMAND_JSON = T.StructType([
     T.StructField("userName", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("timestamp", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
+    T.StructField(END_MARK, T.StringType()),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 OPS = ("add", "remove")
 
@@ -36,10 +36,15 @@ COMMAND_COLUMNS = ("seq", "arrival_time", "op", "user_id", "user_name", "reason"
 
 
 def _json_fields(text: Column) -> tuple[Column, Column]:
-    """The parsed JSON struct and whether ``text`` is a well-formed JSON object."""
-    parsed = F.from_json(text, COMMAND_JSON, JSON_OPTIONS)
-    well_formed = (text.isNotNull() & is_json_object_text(text)
-                   & parsed.isNotNull() & parsed[CORRUPT].isNull())
+    """The parsed JSON struct and whether ``text`` is a well-formed JSON object.
+
+    The text is parsed as the first element of an array that ends with a marked element. Text after the
+    object, a surplus bracket or a second object moves or hides the mark.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), T.ArrayType(COMMAND_JSON), JSON_OPTIONS)
+    parsed = F.get(elements, 0)
+    well_formed = (is_json_object_text(text) & (F.size(elements) == 2) & parsed[END_MARK].isNull()
+                   & (F.get(elements, 1)[END_MARK] == "1"))
     return parsed, F.coalesce(well_formed, F.lit(False))
 
 

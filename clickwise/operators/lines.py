@@ -80,17 +80,17 @@ def field_count_check(raw: DataFrame) -> DataFrame:
 
 def numeric_field_check(raw: DataFrame) -> DataFrame:
     """Ten-field messages whose user id and duration are strictly written integers."""
-    annotated = annotate_lines(distinct_messages(raw.select("seq", "arrival_time", "value")))
+    annotated = annotate_lines(raw.select("seq", "value"))
     return (annotated
             .filter(F.col("_count_ok") & F.col("user_id").isNotNull() & F.col("duration").isNotNull())
-            .select("seq", "user_id", "duration"))
+            .select("seq", "user_id", "duration").distinct())
 
 
 def required_field_check(raw: DataFrame) -> DataFrame:
     """Numerically valid messages whose six required text fields are non-empty."""
-    annotated = annotate_lines(distinct_messages(raw.select("seq", "arrival_time", "value")))
+    annotated = annotate_lines(raw.select("seq", "value"))
     passed = F.col("reject_reason").isNull() | (F.col("reject_reason") == "unknown_action")
-    return annotated.filter(passed).select("seq", *REQUIRED_TEXT_FIELDS)
+    return annotated.filter(passed).select("seq", *REQUIRED_TEXT_FIELDS).distinct()
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -120,14 +120,15 @@ def valid_action_filter(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> Dat
 
 def rejected_lines(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFrame:
     """Each distinct rejected message with the first rule it fails: the quarantine rows."""
-    annotated = annotate_lines(distinct_messages(raw.select("seq", "arrival_time", "value")), actions)
+    annotated = annotate_lines(raw.select("seq", "arrival_time", "value"), actions)
     return (annotated.filter(F.col("reject_reason").isNotNull())
-            .select("seq", "arrival_time", "value", F.col("reject_reason").alias("reason")))
+            .select("seq", "arrival_time", "value", F.col("reject_reason").alias("reason")).distinct())
 
 
 def line_reject_report(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFrame:
     """Number of rejected messages per first failed rule."""
-    return (rejected_lines(raw, actions).groupBy("reason")
+    rejected = annotate_lines(raw.select("seq", "value"), actions).filter(F.col("reject_reason").isNotNull())
+    return (rejected.select("seq", F.col("reject_reason").alias("reason")).distinct().groupBy("reason")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 

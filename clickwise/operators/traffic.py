@@ -149,7 +149,12 @@ def seed_missing_counters(counters: DataFrame, actions: Sequence[str] = ACTIONS)
 def traffic_counters(snapshot: DataFrame, clean: DataFrame,
                      actions: Sequence[str] = ACTIONS) -> DataFrame:
     """The five stored counters after adding the clean events, actions seeded at 0."""
-    return _merge_counts(snapshot, clean_counts(clean), _action_seed(clean.sparkSession, actions))
+    return add_counts(snapshot, clean_counts(clean), actions)
+
+
+def add_counts(snapshot: DataFrame, delta: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFrame:
+    """The stored counters after adding counts per (dimension, key), actions seeded at 0."""
+    return _merge_counts(snapshot, delta, _action_seed(snapshot.sparkSession, actions))
 
 
 def counters_of(counters: DataFrame, dimension: str, key_name: str,
@@ -169,9 +174,9 @@ def share(counters: DataFrame, dimension: str, key_name: str) -> DataFrame:
     """
     rows = materialize(counters.filter(F.col("dimension") == dimension))
     total = rows.agg(F.sum("count").alias("_total")).scalar()
-    hundredths = (F.lit(20000) * F.col("count") + total).cast("decimal(38,0)") / (F.lit(2) * total)
-    pct = F.when(total != 0, F.floor(hundredths).cast("decimal(20,0)") / F.lit(100))
-    return rows.select(F.col("key").alias(key_name), "count", pct.cast("decimal(5,2)").alias("pct"))
+    rows = rows.withColumn("_total", total.cast("decimal(20,0)"))
+    hundredths = F.expr("(20000 * cast(count AS decimal(20,0)) + _total) div (2 * nullif(_total, 0))")
+    return rows.select(F.col("key").alias(key_name), "count", (hundredths / F.lit(100)).cast("decimal(5,2)").alias("pct"))
 
 
 def total_visits(counters: DataFrame) -> DataFrame:
@@ -184,9 +189,7 @@ def counter_reconciliation(snapshot: DataFrame, clean: DataFrame,
                            actions: Sequence[str] = ACTIONS) -> DataFrame:
     """Per dimension: did the counters grow by exactly the number of clean events?
 
-    The clean events are counted once into the delta; every event adds one
-    row to each dimension, so the region rows of the delta sum to the number
-    of clean events.
+    The clean events are counted by themselves, apart from the counters they are held against.
     """
     spark = clean.sparkSession
     delta = materialize(clean_counts(clean))
@@ -194,8 +197,7 @@ def counter_reconciliation(snapshot: DataFrame, clean: DataFrame,
     dims = spark.createDataFrame([(d,) for d, _ in DIMENSION_COLUMNS], "dimension string")
     after = counters.groupBy("dimension").agg(F.sum("count").alias("_after"))
     before = snapshot.groupBy("dimension").agg(F.sum("count").alias("_before"))
-    events = delta.filter(F.col("dimension") == "region").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
+    events = clean.agg(F.count(F.lit(1))).scalar()
     out = (dims.join(after, "dimension", "left").join(before, "dimension", "left")
            .select("dimension", events.alias("clean_events"),
                    (F.coalesce(F.col("_after"), F.lit(0)) - F.coalesce(F.col("_before"), F.lit(0)))

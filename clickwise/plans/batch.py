@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.config import DEFAULT
+from clickwise.config import DEFAULT, DIMENSION_COLUMNS
 from clickwise.operators import batches as b
 from clickwise.operators import blacklist as bl
 from clickwise.operators import commands as cm
@@ -21,10 +21,12 @@ from clickwise.operators import presence as pr
 from clickwise.operators import reports as rp
 from clickwise.operators import traffic as tr
 from clickwise.plans import inputs as i
-from clickwise.session import materialize, new_run_dir
+from clickwise.session import materialize, new_run_dir, stored
 from clickwise.sources import result_store as rs
 from clickwise.sources import tables as t
 
+# What the traffic counters need of a clean event.
+COUNTED = ("batch_time", *(column for _, column in DIMENSION_COLUMNS))
 # The user whose registry entry the lookup job reports.
 LOOKUP_USER_ID = 1000000017
 # The instant the inactivity expiry job judges presence at.
@@ -147,40 +149,40 @@ def blacklist_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocked_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = i.accepted_events(i.raw_lines(spark, base_dir)).distinct()
+    events = i.accepted_events(i.raw_lines(spark, base_dir)).select("seq", "user_id", "batch_time").distinct()
     return bl.blocked_event_report(events, i.changelog(spark, base_dir))
 
 
 # --- traffic counters -------------------------------------------------------------
 
 def region_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.region_stats(i.clean_events(spark, base_dir))
+    return tr.region_stats(i.clean_events(spark, base_dir, "region"))
 
 
 def behavior_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.behavior_distribution(i.clean_events(spark, base_dir), DEFAULT.actions)
+    return tr.behavior_distribution(i.clean_events(spark, base_dir, "action"), DEFAULT.actions)
 
 
 def device_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.device_stats(i.clean_events(spark, base_dir))
+    return tr.device_stats(i.clean_events(spark, base_dir, "device"))
 
 
 def source_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.source_stats(i.clean_events(spark, base_dir))
+    return tr.source_stats(i.clean_events(spark, base_dir, "source"))
 
 
 def user_level_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.user_level_stats(i.clean_events(spark, base_dir))
+    return tr.user_level_stats(i.clean_events(spark, base_dir, "user_level"))
 
 
 def traffic_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.traffic_counters(i.counter_snapshot(spark, base_dir),
-                               i.clean_events(spark, base_dir), DEFAULT.actions)
+                               i.clean_events(spark, base_dir, *COUNTED), DEFAULT.actions)
 
 
 def counter_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.counter_upsert(i.counter_snapshot(spark, base_dir),
-                             tr.clean_counts(i.clean_events(spark, base_dir)))
+                             tr.clean_counts(i.clean_events(spark, base_dir, *COUNTED)))
 
 
 def seed_missing_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,7 +190,7 @@ def seed_missing_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_counters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tr.running_counters(i.clean_events(spark, base_dir))
+    return tr.running_counters(i.clean_events(spark, base_dir, *COUNTED))
 
 
 def total_visits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +207,7 @@ def source_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counter_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.counter_reconciliation(i.counter_snapshot(spark, base_dir),
-                                     i.clean_events(spark, base_dir), DEFAULT.actions)
+                                     i.clean_events(spark, base_dir, *COUNTED), DEFAULT.actions)
 
 
 def region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,25 +238,25 @@ def level_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- users and presence ---------------------------------------------------------------
 
 def batch_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.batch_active_users(i.clean_events(spark, base_dir))
+    return pr.batch_active_users(i.user_events(spark, base_dir))
 
 
 def batch_first_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.batch_first_profile(i.clean_events(spark, base_dir))
+    return pr.batch_first_profile(i.user_events(spark, base_dir))
 
 
 def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.user_dimension(i.clean_events(spark, base_dir), i.now(spark, base_dir),
+    return pr.user_dimension(i.user_events(spark, base_dir), i.now(spark, base_dir),
                              DEFAULT.timeout_seconds)
 
 
 def user_presence_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.merge_user_profiles(i.user_profiles(spark, base_dir), i.clean_events(spark, base_dir),
+    return pr.merge_user_profiles(i.user_profiles(spark, base_dir), i.user_events(spark, base_dir),
                                   i.now(spark, base_dir), DEFAULT.timeout_seconds)
 
 
 def expire_inactive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.expire_inactive(i.clean_events(spark, base_dir), i.lit_now(EXPIRY_NOW),
+    return pr.expire_inactive(i.user_events(spark, base_dir), i.lit_now(EXPIRY_NOW),
                               DEFAULT.timeout_seconds)
 
 
@@ -288,12 +290,12 @@ def online_level_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def online_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.online_timeline(i.clean_events(spark, base_dir), i.now(spark, base_dir),
+    return pr.online_timeline(i.user_events(spark, base_dir), i.now(spark, base_dir),
                               DEFAULT.interval_seconds, DEFAULT.timeout_seconds)
 
 
 def approx_online_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.approx_online_timeline(i.clean_events(spark, base_dir), i.now(spark, base_dir),
+    return pr.approx_online_timeline(i.user_events(spark, base_dir), i.now(spark, base_dir),
                                      DEFAULT.interval_seconds, DEFAULT.timeout_seconds)
 
 
@@ -309,7 +311,7 @@ def final_state(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     The clean log, counters and user table are checkpointed in the shared
     folder, so every figure derived from them reads the same rows.
     """
-    clean = materialize(i.clean_events(spark, base_dir))
+    clean = stored(i.clean_events(spark, base_dir, *COUNTED, "user_id", "user_name"), "clean-events")
     now = i.now(spark, base_dir)
     counters = materialize(tr.traffic_counters(i.counter_snapshot(spark, base_dir), clean,
                                                DEFAULT.actions))

@@ -6,6 +6,8 @@ compose the common first steps so each job states only what is its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ from clickwise.sources import tables as t
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The behavior log, spread over the session's cores when stored in few row groups."""
-    return t.spread(t.read_table(spark, base_dir, t.BEHAVIOR_LINES))
+    return t.read_table(spark, base_dir, t.BEHAVIOR_LINES)
 
 
 def raw_commands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,21 +35,26 @@ def accepted_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return with_batch_time(events, settings.interval_seconds)
 
 
-def gate_events(events: DataFrame, commands: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def gate_events(events: DataFrame, commands: DataFrame, settings: Settings = DEFAULT,
+                columns: Sequence[str] = CLEAN_EVENT_COLUMNS) -> DataFrame:
     """The clean event log from accepted events and raw command messages.
 
-    Copies of a message are identical rows, so they share user and batch;
-    removing them after the gate's join on ``(user_id, batch_time)`` reuses
-    that join's partitioning instead of shuffling the events a second time.
+    Copies of a message are identical rows, so they are removed last, on the ``columns`` needed and ``seq`` alone.
     """
     changelog = command_changelog(commands, settings.interval_seconds)
-    return asof_gate(events, changelog).select(*CLEAN_EVENT_COLUMNS).distinct()
+    return asof_gate(events, changelog).select(*dict.fromkeys(("seq", *columns))).distinct()
+
+
+def clean_events(spark: SparkSession, base_dir: str, *columns: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The clean event log over the complete stored streams: ``seq`` and the given columns, or all."""
+    return gate_events(accepted_events(raw_lines(spark, base_dir), settings), raw_commands(spark, base_dir), settings,
+                       columns or CLEAN_EVENT_COLUMNS)
 
 
-def clean_events(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The clean event log over the complete stored streams."""
-    return gate_events(accepted_events(raw_lines(spark, base_dir), settings),
-                       raw_commands(spark, base_dir), settings)
+def user_events(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean events with what presence needs. Copies stay: they share user, batch and ``seq``, so they change nothing."""
+    events = asof_gate(accepted_events(raw_lines(spark, base_dir), settings), changelog(spark, base_dir, settings))
+    return events.select("seq", "batch_time", "user_id", "user_name", "user_level", "region")
 
 
 def changelog(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -79,4 +85,4 @@ def counter_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lit_now(value) -> Column:
-    return F.lit(value).cast("timestamp")
+    return F.to_timestamp_ltz(F.lit(value + " UTC"), F.lit("yyyy-MM-dd HH:mm:ss z"))

@@ -63,7 +63,7 @@ def run_user_presence(spark: SparkSession, base_dir: str, out_dir: str,
     """
     now = i.now(spark, base_dir)
     users_path = os.path.join(out_dir, "users")
-    pr.merge_user_profiles(i.user_profiles(spark, base_dir), i.clean_events(spark, base_dir), now,
+    pr.merge_user_profiles(i.user_profiles(spark, base_dir), i.user_events(spark, base_dir), now,
                            DEFAULT.timeout_seconds).write.mode("overwrite").parquet(users_path)
     users = spark.read.parquet(users_path)
     gauges = pr.online_gauges(users, now, DEFAULT.levels)

@@ -52,15 +52,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the shared root that no earlier run has used."""
+    """A new folder under the shared root, removed when the application ends."""
     path = os.path.join(shared_root(spark), "clickwise", f"{name}-{uuid.uuid4().hex}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
     return path
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Pin the settings the jobs' semantics depend on (UTC, adaptive execution)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+def stored(df, name: str = "table"):
+    """``df`` written to the shared folder as Parquet and read again.
+
+    Cuts the lineage as ``materialize`` does. The compressed columns take a fraction of a
+    checkpoint's space, which matters for tables that grow with the log or corpus.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, name), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df):

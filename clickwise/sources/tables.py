@@ -34,20 +34,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan that yields fewer partitions than the session's parallelism.
-
-    A large log arrives as many files and row groups, so its scan is already
-    parallel and is left alone. A log stored as a few large row groups would
-    otherwise be parsed by a few tasks. The round-robin repartition is made
-    deterministic by Spark, so a retried task reproduces its rows.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Keep each message once: rows sharing ``seq`` are one message read twice.
 
@@ -56,8 +42,3 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     message is repeated very often, and no sort is needed.
     """
     return messages.distinct()
-
-
-def distinct_rows(table: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key of a stored table whose same-key rows are copies."""
-    return table.dropDuplicates(key)

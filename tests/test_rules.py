@@ -16,6 +16,7 @@ from clickwise.operators import commands as cm
 from clickwise.operators import export as ex
 from clickwise.operators import lines as ln
 from clickwise.operators import presence as pr
+from clickwise.operators import reports as rp
 from clickwise.operators import traffic as tr
 from clickwise.plans.inputs import accepted_events, gate_events
 
@@ -250,3 +251,31 @@ def test_empty_input(spark):
     assert sorted(tuple(r) for r in pr.online_by_level(users).collect()) == \
         sorted([("新用户", 0), ("普通用户", 0), ("VIP用户", 0)])
     assert pr.online_count(users).collect()[0].online_users == 0
+
+
+def test_only_one_complete_json_object_counts(spark):
+    # Commands written wrongly on purpose.
+    texts = ['{"type":"add","userId":1}', ' {"type":"add","userId":"1"} \n', "{'type':'add','userId':1}", '{"type":"add","userId":1}}',
+             '{"type":"add","userId":1}{"type":"add","userId":2}', '{"type":"add","userId":1},{"a":1}', '{"type":"add","userId":NaN}',
+             '{"type":"add","userId":1', '[{"type":"add","userId":1}]', '{"type":"add","userId":1,"end_mark":"1"}', "", None]
+    raw = spark.createDataFrame([(k, None, x) for k, x in enumerate(texts)], "seq bigint, arrival_time timestamp, value string")
+    assert {r.seq for r in cm.classify_commands(raw).filter("status = 'add'").collect()} == {0, 1}
+
+
+def test_ranking_keeps_every_row(spark):
+    """Wide rows in small partitions, so that the ranges are regrouped between the two reads."""
+    before = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.parallelismFirst", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    for key, value in zip(before, ("16", "false", "4MB")):
+        spark.conf.set(key, value)
+    rows = spark.range(400_000).select(F.col("id").alias("key"), (F.col("id") % 1000).alias("count"), F.sha2(F.col("id").cast("string"), 512).alias("wide"))
+    got = rp.ranking(rows, "key", "count").agg(F.count("*"), F.countDistinct("position"), F.max("position")).first()
+    for key, value in before.items():
+        spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+    assert tuple(got) == (400_000, 400_000, 400_000)
+
+
+def test_share_rounds_once(spark):
+    rows = [("source", "a", 6_667_001, None), ("source", "b", 13_333_002, None)]
+    counters = spark.createDataFrame(rows, "dimension string, key string, count bigint, update_time timestamp")
+    assert {r.key: str(r.pct) for r in tr.share(counters, "source", "key").collect()} == {"a": "33.33", "b": "66.67"}
