@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickwise.functions.shipping import ship_by_value
 
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 BATCH_BYTES = 16 << 20
 
 
