@@ -23,6 +23,11 @@ def seconds_before(ts: Column, seconds: int) -> Column:
     return ts - F.make_dt_interval(secs=F.lit(seconds))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+
+
 def format_utc(ts: Column) -> Column:
     """Format as ``yyyy-MM-dd HH:mm:ss`` in the session time zone (UTC)."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")

@@ -30,8 +30,7 @@ def raw_commands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accepted_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Parsed events with a known action and their batch; copies not yet removed."""
-    events = filter_valid_actions(parse_lines(lines.select("seq", "arrival_time", "value")),
-                                  settings.actions)
+    events = filter_valid_actions(parse_lines(lines), settings.actions)
     return with_batch_time(events, settings.interval_seconds)
 
 

@@ -9,7 +9,7 @@ previous request.
 
 from __future__ import annotations
 
-from clickwise.config import ACTIONS, LEVELS
+from clickwise.config import ACTIONS, DIMENSION_COLUMNS, LEVELS
 
 _ACTIONS = ", ".join(f"'{a}'" for a in ACTIONS)
 _LEVELS = ", ".join(f"'{lv}'" for lv in LEVELS)
@@ -397,3 +397,80 @@ SELECT status, CAST(count(*) AS BIGINT) AS messages FROM (
     WHEN op IN ('add', 'remove') THEN op ELSE 'unknown' END AS status FROM cmd_typed)
 GROUP BY status""")
 REJECTED_REQUESTS_SQL = _with("SELECT request_id, received_at, op FROM requests WHERE NOT valid")
+
+# --- visits and side tables ---------------------------------------------------------------
+
+QUARANTINED_LINES_SQL = _with(
+    "SELECT seq, arrival_time, value, reason FROM line_checked WHERE reason IS NOT NULL")
+RESTORED_EVENTS_SQL = _with("""
+SELECT user_id, user_name, action, page, event_time, region, device, source, duration, user_level FROM clean""")
+HOURLY_COUNTS_SQL = _with("""
+SELECT date_trunc('hour', batch_time - INTERVAL 1 MICROSECOND) AS hour, dimension, key, count(*) AS count
+FROM dims GROUP BY ALL""")
+KEY_VISITORS_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{dim}' AS dimension, {col} AS key, count(DISTINCT user_id) AS visitors FROM clean GROUP BY {col}"
+    for dim, col in DIMENSION_COLUMNS))
+PAGE_VIEWS_SQL = _with("""
+SELECT split_part(page, '?', 1) AS page, count(*) AS views, count(DISTINCT user_id) AS visitors,
+  avg(duration) FILTER (duration >= 0) AS avg_seconds FROM clean GROUP BY 1""")
+RETURNED_USERS_SQL = _with("""
+SELECT month, count(*) AS stored_users, count(*) FILTER (back) AS returned_users,
+  CAST(round(CAST(count(*) FILTER (back) AS DECIMAL(18,0)) * 10000 / count(*)) / 100 AS DECIMAL(5,2)) AS return_pct
+FROM (SELECT CAST(date_trunc('month', timezone('UTC', first_seen)) AS DATE) AS month,
+        user_id IN (SELECT user_id FROM clean) AS back FROM user_profiles)
+GROUP BY month""")
+BUSIEST_MINUTES_SQL = _with("""
+, sums AS (
+  SELECT a.user_id, a.batch_time, count(*) AS n
+  FROM (SELECT DISTINCT user_id, batch_time FROM events_b) a
+  JOIN events_b b ON a.user_id = b.user_id AND b.batch_time <= a.batch_time
+   AND b.batch_time > a.batch_time - INTERVAL 60 SECOND
+  GROUP BY ALL)
+SELECT user_id, max(n) AS peak_events, arg_min(batch_time, (-n, batch_time)) AS peak_batch,
+  user_id IN (SELECT user_id FROM blocked_final) AS blocked FROM sums GROUP BY user_id""")
+RESENT_PAYLOADS_SQL = _with("""
+, sent AS (SELECT c.seq, c.user_id, l.arrival_time, l.value FROM clean c JOIN line_parsed l USING (seq))
+SELECT seq, resend_of, user_id FROM (
+  SELECT seq, user_id, arrival_time, lag(seq) OVER w AS resend_of, lag(arrival_time) OVER w AS before
+  FROM sent WINDOW w AS (PARTITION BY value ORDER BY arrival_time, seq))
+WHERE before >= arrival_time - INTERVAL 30 SECOND""")
+EVENT_DELAYS_SQL = _with("""
+, delays AS (
+  SELECT c.device, epoch_us(date_trunc('second', l.arrival_time)) // 1000000
+    - epoch_us(CASE WHEN regexp_full_match(c.event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+               THEN TRY_CAST(c.event_time AS TIMESTAMP) END) // 1000000 AS d
+  FROM clean c JOIN line_parsed l USING (seq))
+SELECT device, count(*) AS events, count(*) FILTER (d IS NULL) AS unreadable, count(*) FILTER (d < 0) AS ahead,
+  quantile_disc(d, 0.5) AS p50_seconds, quantile_disc(d, 0.95) AS p95_seconds, quantile_disc(d, 0.99) AS p99_seconds,
+  max(d) AS max_seconds FROM delays GROUP BY device""")
+FUNNEL_SQL = _with("""
+, marked AS (
+  SELECT *, min(CASE WHEN action = '浏览' THEN n END) OVER (PARTITION BY user_id) AS v
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY batch_time, seq) AS n FROM clean)),
+carted AS (SELECT *, min(CASE WHEN action = '加购' AND n > v THEN n END) OVER (PARTITION BY user_id) AS k FROM marked)
+SELECT source, count(*) AS viewers, count(k) AS carters, count(b) AS buyers FROM (
+  SELECT user_id, max(source) FILTER (n = v) AS source, any_value(k) AS k, min(n) FILTER (action = '购买' AND n > k) AS b
+  FROM carted WHERE v IS NOT NULL GROUP BY user_id)
+GROUP BY source""")
+SESSIONS_SQL = _with("""
+, gaps AS (
+  SELECT *, coalesce(batch_time - lag(batch_time) OVER w > INTERVAL 70 SECOND, true) AS opens
+  FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY batch_time, seq)),
+numbered AS (
+  SELECT *, CAST(sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY batch_time, seq) AS INTEGER) AS session FROM gaps)
+SELECT user_id, session, min(batch_time) AS started, max(batch_time) AS ended, count(*) AS events,
+  count(*) FILTER (action = '购买') AS purchases, first(page ORDER BY batch_time, seq) AS entry_page,
+  last(page ORDER BY batch_time, seq) AS exit_page FROM numbered GROUP BY user_id, session""")
+PROFILE_VERSIONS_SQL = _with("""
+, changed AS (
+  SELECT * FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY batch_time, seq)
+  QUALIFY lag(seq) OVER w IS NULL OR lag(user_name) OVER w <> user_name OR lag(user_level) OVER w <> user_level
+    OR lag(region) OVER w <> region)
+SELECT user_id, row_number() OVER w AS version, user_name, user_level, region, batch_time AS valid_from,
+  lead(batch_time) OVER w AS valid_until FROM changed WINDOW w AS (PARTITION BY user_id ORDER BY batch_time, seq)""")
+PURGED_COUNTERS_SQL = _with("""
+, gone AS (""" + " UNION ALL ".join(
+    f"SELECT '{dim}' AS dimension, {col} AS key FROM clean WHERE user_id IN (SELECT user_id FROM blocked_final)"
+    for dim, col in DIMENSION_COLUMNS) + """)
+SELECT c.dimension, c.key, count(g.key) AS removed, any_value(c.count) - count(g.key) AS count
+FROM counters c LEFT JOIN gone g ON c.dimension = g.dimension AND c.key = g.key GROUP BY c.dimension, c.key""")
