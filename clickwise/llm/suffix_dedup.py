@@ -93,7 +93,7 @@ def _encoded(batch: pd.DataFrame) -> list[bytes]:
 
 
 def earlier_windows(batch: pd.DataFrame, length: int) -> pd.DataFrame:
-    """For distinct runs (``run``, ``doc``, ``text``) the windows that a run of a smaller ``doc`` has: ``run``, ``a``, ``b``."""
+    """For distinct runs (``anchor``, ``run``, ``doc``, ``text``) the windows that a run of a smaller ``doc`` has: ``a`` to ``b``."""
     sizes = batch["text"].str.len().to_numpy()
     data = np.frombuffer(b"".join(batch["text"]), np.uint8)
     owner = np.repeat(np.arange(len(batch)), sizes)
@@ -109,23 +109,28 @@ def earlier_windows(batch: pd.DataFrame, length: int) -> pd.DataFrame:
     least = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(doc))))
     gone = np.sort(order[least < doc])
     if not len(gone):
-        return pd.DataFrame({"run": [], "a": [], "b": []}, dtype="int64")
+        return pd.DataFrame({"anchor": [], "run": [], "a": [], "b": []}, dtype="int64")
     new = np.concatenate([[True], (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)])
     last = np.append(np.flatnonzero(new)[1:], len(gone)) - 1
-    return pd.DataFrame({"run": batch["run"].to_numpy()[owner[gone[new]]], "a": at[gone[new]], "b": at[gone[last]] + 1})
+    run = owner[gone[new]]
+    return pd.DataFrame({"anchor": batch["anchor"].to_numpy()[run], "run": batch["run"].to_numpy()[run],
+                         "a": at[gone[new]], "b": at[gone[last]] + 1})
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``doc``, and ``a`` to ``b`` (exclusive): starts of windows that also start in a smaller ``doc``. Needs doc and text."""
+    """``doc``, and ``a`` to ``b`` (exclusive): starts of windows that also start in a smaller ``doc``. Needs doc and text.
+
+    Tables carry the lower half of an anchor's hash. Anchors that share it are only looked at together.
+    """
     context = docs.sparkSession.sparkContext
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
         for batch in batches:
             for found in runs(_encoded(batch), length, powers):
-                yield found[["row", "anchor"]].drop_duplicates()[["anchor"]]
+                yield found[["row", "anchor"]].drop_duplicates()[["anchor"]].astype("int32")
 
-    shared = docs.mapInPandas(anchors, "anchor bigint").groupBy("anchor").count().filter("count > 1")
+    shared = docs.mapInPandas(anchors, "anchor int").groupBy("anchor").count().filter("count > 1")
     wanted = context.broadcast(build_bitmap(shared, "anchor"))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,32 +138,39 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for found in runs(_encoded(batch), length, powers):
                 found = found[maybe_in(wanted.value, found["anchor"].to_numpy())]
-                yield found.assign(doc=batch["doc"].to_numpy()[found["row"]])[["doc", "anchor", "run", "start", "stop"]]
-
-    held = stored(docs.mapInPandas(places, "doc bigint, anchor bigint, run bigint, start int, stop int"))
-    distinct = stored(held.groupBy("anchor", "run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
-    edges = distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).filter("a != b").select("anchor")
+                yield found.assign(doc=batch["doc"].to_numpy()[found["row"]], anchor=found["anchor"].astype("int32"))[
+                    ["doc", "anchor", "run", "start", "stop"]]
+
+    held = stored(docs.mapInPandas(places, "doc bigint, anchor int, run bigint, start int, stop int"))
+    distinct = stored(held.groupBy("anchor", "run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
+                                                        F.max(F.col("stop") - F.col("start")).alias("windows")))
+    edges = stored(distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
+                                                  F.sum(F.col("windows") + length - 1).alias("bytes")).filter("a != b"))
     at_edges = context.broadcast(build_bitmap(edges, "anchor"))
+    shards = 1 + int(edges.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
         for batch in batches:
             texts = _encoded(batch)
             for found in runs(texts, length, powers):
-                found = found[maybe_in(at_edges.value, found["anchor"].to_numpy())].drop_duplicates("run")
-                yield pd.DataFrame({"anchor": found["anchor"], "run": found["run"], "text": [
+                found = found[maybe_in(at_edges.value, found["anchor"].to_numpy())]
+                found = found.assign(doc=batch["doc"].to_numpy()[found["row"]]).sort_values("doc").drop_duplicates("run")
+                yield pd.DataFrame({"doc": found["doc"], "anchor": found["anchor"].astype("int32"), "run": found["run"], "text": [
                     texts[r][a:b + length - 1] for r, a, b in zip(found["row"], found["start"], found["stop"])]})
 
-    texts = docs.mapInPandas(contents, "anchor bigint, run bigint, text binary").distinct()
-    texts = stored(texts.join(distinct.select("anchor", "run", F.col("first").alias("doc")), ["anchor", "run"]))
-    shards = 1 + int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    texts = (docs.mapInPandas(contents, "doc bigint, anchor int, run bigint, text binary")
+             .groupBy("anchor", "run", "text").agg(F.min("doc").alias("doc")))
     partly = (texts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-              .applyInPandas(lambda batch: earlier_windows(batch, length), "run bigint, a int, b int"))
-
-    later = held.join(distinct.filter("first != last"), ["anchor", "run"]).filter("doc > first").select("doc", "start", "stop")
-    firsts = held.join(distinct.select("anchor", "run", F.col("first").alias("doc")), ["anchor", "run", "doc"])
-    return later.select("doc", F.col("start").alias("a"), F.col("stop").alias("b")).unionByName(
-        firsts.join(partly, "run").select("doc", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b")))
+              .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int")
+              .groupBy("anchor", "run").agg(F.collect_list(F.struct("a", "b")).alias("parts")))  # a run has few windows
+
+    # All of a run goes where an earlier document has it, and parts of it in the first document that has it.
+    found = distinct.join(partly, ["anchor", "run"], "left").filter("first != last OR parts IS NOT NULL")
+    whole = F.array(F.struct(F.col("start").alias("a"), F.col("stop").alias("b")))
+    parts = F.transform("parts", lambda p: F.struct((F.col("start") + p["a"]).alias("a"), (F.col("start") + p["b"]).alias("b")))
+    return (held.join(found.select("anchor", "run", "first", "parts"), ["anchor", "run"])
+            .select("doc", F.inline(F.when(F.col("doc") > F.col("first"), whole).otherwise(parts))))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
