@@ -24,7 +24,7 @@ SPLIT_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 PART_CHARS = 1 << 20  # of texts split and encoded together
 BATCH_CHARS = 1 << 19  # of distinct words in one query
-CACHE_WORDS = 300_000  # kept by a task; with more, it starts afresh
+CACHE_WORDS = 500_000  # kept by a worker process; with more, it starts afresh
 LONG_WORD = 512  # characters; contracted many pairs at a time
 
 # The tokens a word ends with, in order, with their bytes.
@@ -36,7 +36,7 @@ JOIN vocabulary v ON v.id = s.token ORDER BY s.word, s.pos
 # Each token carries the next one. The leftmost pair of the lowest rank merges into its right place.
 CONTRACT = """
 WITH RECURSIVE step(word, turn, pos, token, next_pos, next) AS (
-  SELECT word, 0, pos, token, lead(pos) OVER w, lead(token) OVER w FROM bytes WINDOW w AS (PARTITION BY word ORDER BY pos)
+  SELECT word, 0, pos, token, next_pos, next FROM bytes
   UNION ALL
   (WITH least AS (
      SELECT word, min((merged::BIGINT << 32) | (pos << 16) | next_pos) AS pair
@@ -128,9 +128,12 @@ class WordCoder:
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.array([len(x) for x in raw])
         tokens = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
+        word = np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
+        pos = (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        last = np.append(word[1:] != word[:-1], True)
         self.db.register("bytes", pa.table({
-            "word": np.repeat(np.arange(len(raw), dtype=np.int32), lengths),
-            "pos": (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32), "token": tokens}))
+            "word": word, "pos": pos, "token": tokens, "next_pos": pa.array(pos + np.int32(1), mask=last),
+            "next": pa.array(np.append(tokens[1:], np.int32(0)), mask=last)}))
         rows = self.db.sql(query).to_arrow_table().combine_chunks()
         self.db.unregister("bytes")
         ids, decoded = rows["token"].to_numpy().astype("<u4").tobytes(), b"".join(rows["bytes"].to_pylist())
@@ -149,19 +152,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     so repeated rows don't matter. Columns with the names of the new ones are replaced.
     """
     prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    # A worker process holds the broadcast value for all its tasks, so they share the coder that the first one puts there.
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), []))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import regex
 
-        split, coder = regex.compile(SPLIT_PATTERN), WordCoder(*shared.value)
+        tables, opened = shared.value
+        if not opened:
+            opened.append(WordCoder(*tables))
+        split, coder = regex.compile(SPLIT_PATTERN), opened[0]
         for part in (part for batch in batches for part in in_parts(batch.fillna("").tolist(), PART_CHARS)):
             texts = [split.findall(t) for t in part]
             if len(coder.known) > CACHE_WORDS:
                 coder.known.clear()
             coder.learn(set().union(*texts))
-            yield pd.DataFrame({"ids": [b"".join([coder.known[w][0] for w in words]) for words in texts],
-                                "decoded": [b"".join([coder.known[w][1] for w in words]) for words in texts]})
+            yield pd.DataFrame([map(b"".join, zip(*map(coder.known.__getitem__, words))) if words else (b"", b"") for words in texts],
+                               columns=["ids", "decoded"])
 
     code = F.pandas_udf(run, "ids binary, decoded binary")
     return (docs.withColumn("_code", code(F.col(text_col)))
