@@ -38,17 +38,20 @@ def without_repeats(rows: list[tuple[int, str | None]], length: int) -> dict[int
     return out
 
 
-def without_repeated_lines(rows: list[tuple[int, str | None]], run: int) -> dict[int, str | None]:
+def without_repeated_lines(rows: list[tuple[int, str | None]], run: int, words: int) -> dict[int, str | None]:
     seen: set[tuple[str, ...]] = set()
     out = {}
     for i, text in sorted(rows):
         lines = (text or "").split("\n")
         gone: set[int] = set()
-        for k in range(len(lines) - run + 1):
-            window = tuple(line.strip(" ") for line in lines[k:k + run])
-            if window in seen:
-                gone |= set(range(k, k + run))
-            seen.add(window)
+        for size in range(1, run + 1):
+            for k in range(len(lines) - size + 1):
+                window = tuple(line.strip(" ") for line in lines[k:k + size])
+                if size < run and len(" ".join(window).split()) < words:
+                    continue
+                if window in seen:
+                    gone |= set(range(k, k + size))
+                seen.add(window)
         out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone) if gone else text
     return out
 
