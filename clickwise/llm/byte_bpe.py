@@ -8,7 +8,7 @@ the lowest rank in every word until no pair merges. Decoding joins the tokens' b
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +23,13 @@ from clickwise.llm.tasks import in_parts, prepare
 SPLIT_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 PART_CHARS = 1 << 20  # of texts split and encoded together
-BATCH_CHARS = 1 << 19  # of distinct words in one query
+QUERY_ROWS = 1 << 21  # that a recursive query may make; it keeps those of all its turns in memory
 CACHE_WORDS = 500_000  # kept by a worker process; with more, it starts afresh
 LONG_WORD = 512  # characters; contracted many pairs at a time
 
 # The tokens a word ends with, in order, with their bytes.
 RESULT = """
-SELECT s.word, s.token, v.bytes FROM step s JOIN (SELECT word, max(turn) AS turn FROM step GROUP BY word) USING (word, turn)
+SELECT s.word, s.turn, s.pos, s.token, v.bytes FROM step s JOIN (SELECT word, max(turn) AS turn FROM step GROUP BY word) USING (word, turn)
 JOIN vocabulary v ON v.id = s.token ORDER BY s.word, s.pos
 """
 
@@ -49,7 +49,8 @@ WITH RECURSIVE step(word, turn, pos, token, next_pos, next) AS (
 """ + RESULT
 
 # The same for very long words, in fewer turns. ``settled``: no merge with this token has a lower rank, so all its pairs
-# in a word can merge at once. Of pairs that overlap ("aaa"), every other one counts from the left.
+# in a word can merge at once. Of pairs that overlap ("aaa"), every other one counts from the left. After ``$turns`` turns
+# the query ends, and the next one starts from its result.
 CONTRACT_LONG = """
 WITH RECURSIVE step(word, turn, pos, token) AS (
   SELECT word, 0, pos, token FROM bytes
@@ -57,7 +58,7 @@ WITH RECURSIVE step(word, turn, pos, token) AS (
   (WITH pairs AS (
      SELECT s.*, m.merged, m.settled
      FROM (SELECT *, lead(token) OVER w AS next, row_number() OVER w AS n
-           FROM step WINDOW w AS (PARTITION BY word ORDER BY pos)) s
+           FROM step WHERE turn < $turns WINDOW w AS (PARTITION BY word ORDER BY pos)) s
      LEFT JOIN merges m ON m.a = s.token AND m.b = s.next),
    least AS (
      SELECT word, min(merged) AS merged, arg_min(n, (merged, n)) AS first FROM pairs WHERE merged IS NOT NULL GROUP BY word),
@@ -114,28 +115,43 @@ class WordCoder:
         part, size = [], 0
         for word in words - self.known.keys():
             if len(word) > LONG_WORD:
-                self._encode([word], CONTRACT_LONG)
+                self._encode([word], self._contract_long)
                 continue
-            part.append(word)
-            size += len(word)
-            if size > BATCH_CHARS:
-                self._encode(part, CONTRACT)
+            length = len(word.encode("utf-8", "surrogatepass"))
+            rows = length * (length + 1) // 2  # each turn leaves one token less
+            if part and size + rows > QUERY_ROWS:
+                self._encode(part, self._contract)
                 part, size = [], 0
+            part.append(word)
+            size += rows
         if part:
-            self._encode(part, CONTRACT)
+            self._encode(part, self._contract)
 
-    def _encode(self, words: list[str], query: str) -> None:
+    def _contract(self, tokens: pa.Table) -> pa.Table:
+        self.db.register("bytes", tokens)
+        rows = self.db.sql(CONTRACT).to_arrow_table()
+        self.db.unregister("bytes")
+        return rows
+
+    def _contract_long(self, tokens: pa.Table) -> pa.Table:
+        while True:
+            turns = max(1, QUERY_ROWS // len(tokens))
+            self.db.register("bytes", tokens)
+            tokens = self.db.sql(CONTRACT_LONG, params={"turns": turns}).to_arrow_table()
+            self.db.unregister("bytes")
+            if tokens["turn"][0].as_py() < turns:
+                return tokens
+
+    def _encode(self, words: list[str], contract: Callable[[pa.Table], pa.Table]) -> None:
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.array([len(x) for x in raw])
         tokens = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
         word = np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
         pos = (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
         last = np.append(word[1:] != word[:-1], True)
-        self.db.register("bytes", pa.table({
+        rows = contract(pa.table({
             "word": word, "pos": pos, "token": tokens, "next_pos": pa.array(pos + np.int32(1), mask=last),
-            "next": pa.array(np.append(tokens[1:], np.int32(0)), mask=last)}))
-        rows = self.db.sql(query).to_arrow_table().combine_chunks()
-        self.db.unregister("bytes")
+            "next": pa.array(np.append(tokens[1:], np.int32(0)), mask=last)})).combine_chunks()
         ids, decoded = rows["token"].to_numpy().astype("<u4").tobytes(), b"".join(rows["bytes"].to_pylist())
         ends = np.cumsum(np.bincount(rows["word"].to_numpy(), minlength=len(raw))) * 4
         start = at = 0
