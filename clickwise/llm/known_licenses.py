@@ -1,4 +1,10 @@
-"""Texts of common licences and licence notices, to be looked up by their canonical digest."""
+"""Texts of common licences and licence notices, to be looked up by their canonical digest.
+
+``licenses.json`` holds the full texts and standard headers of longer licences, as pairs of SPDX identifier and text.
+"""
+
+import json
+from pathlib import Path
 
 PERMISSION_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -42,6 +48,7 @@ KNOWN_LICENSES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *map(tuple, json.loads(Path(__file__).with_name("licenses.json").read_text("utf-8"))),
 )
 
 # Spellings that licence texts use for the same word, applied in this order.
@@ -49,4 +56,5 @@ SAME_WORDS = (
     ("licence", "license"), ("sub license", "sublicense"), ("copyright owner", "copyright holder"),
     ("non commercial", "noncommercial"), ("merchantibility", "merchantability"), ("acknowledgement", "acknowledgment"),
     ("favour", "favor"), ("per cent", "percent"), ("isation", "ization"), (" v ", " version "),
+    ("https", "http"),
 )

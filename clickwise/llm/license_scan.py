@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from clickwise.functions.columns import computed_once
 from clickwise.llm.known_licenses import KNOWN_LICENSES, SAME_WORDS
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# Not a line of a licence's own text that happens to start with the word, or its item (c).
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright\b(?![\",.]* *(?:notice|holder|owner|law|licen[cs]e|permission|statement|interest|treaty"
+                  r"|doctrine|disclaimer|patent|the (?:library|software),|(?:also|and|are|if|line|on|those)\b))|\(c\)(?! *(?:you|under)\b)|©)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:
     """Lower case words with single spaces; line breaks stay, copyright lines go."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    for spelling, usual in SAME_WORDS:
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return text
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
 def one_line(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"[\s]+", " "))
+    """Canonical text without line breaks, and with one spelling for words that may have had a break inside."""
+    text = F.trim(F.regexp_replace(text, r"[\s]+", " "))
+    for spelling, usual in SAME_WORDS:
+        text = F.replace(text, F.lit(spelling), F.lit(usual))
+    return text
 
 
 def digests(parts: Column) -> Column:
