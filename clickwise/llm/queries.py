@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.llm import (
-    byte_bpe, decontaminate, exact_dedup, language_id, license_scan, line_dedup, ngram_join, secret_scan, suffix_dedup, url_filter)
+    byte_bpe, decontaminate, exact_dedup, language_id, license_scan, line_dedup, ngram_join, secret_scan, source_divergence, suffix_dedup,
+    url_filter, vector_dedup)
 
 TOKEN_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +69,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
     return suffix_dedup.repeat_report(documents(spark, base_dir))
+
+
+def source_divergence_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their vocabulary, and the terms that set each one off."""
+    return source_divergence.audit_sources(documents(spark, base_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vector_dedup.near_duplicates(spark.read.parquet(os.path.join(base_dir, "embeddings.parquet")))

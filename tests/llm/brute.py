@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,3 +64,31 @@ def secrets(text: str | None) -> list[tuple[int, int, int]]:
     for kind, (pattern, group, least) in enumerate(((assign, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24))):
         found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
     return sorted(found)
+
+
+def runs(words: list[bytes], min_length: int, min_repeats: int) -> list[tuple[int, int, int]]:
+    """(start, length, smallest period) of every periodic run, by trying each period at each place."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        i = 0
+        while i + period < len(words):
+            start = i
+            while i + period < len(words) and words[i] == words[i + period]:
+                i += 1
+            length = i + period - start
+            if i > start and length >= max(min_length, min_repeats * period):
+                found.setdefault((start, length), period)
+            i += i == start
+    return sorted((s, n, p) for (s, n), p in found.items())
+
+
+def vector_links(rows: list[tuple[int, list[float | None] | None]], cosine: float) -> dict[int, set[int]]:
+    """The ids that each vector has a high enough cosine with."""
+    usable = {i: v for i, v in rows if v and None not in v and all(map(math.isfinite, v)) and any(v)}
+    size = max(map(len, usable.values()))
+    unit = {}
+    for i, v in usable.items():
+        scaled = [x / max(map(abs, v)) for x in v] + [0.0] * (size - len(v))
+        length = math.sqrt(sum(x * x for x in scaled))
+        unit[i] = [x / length for x in scaled]
+    return {i: {j for j, b in unit.items() if i != j and math.sumprod(a, b) >= cosine} for i, a in unit.items()}
