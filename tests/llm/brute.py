@@ -39,8 +39,8 @@ def without_repeats(rows: list[tuple[int, str | None]], length: int) -> dict[int
     return out
 
 
-def without_repeated_lines(rows: list[tuple[int, str | None]], run: int, words: int) -> dict[int, str | None]:
-    seen: set[tuple[str, ...]] = set()
+def without_repeated_lines(rows: list[tuple[int, str | None]], run: int, words: int, run_words: int) -> dict[int, str | None]:
+    seen: dict[tuple[str, ...], tuple[int, int]] = {}
     out = {}
     for i, text in sorted(rows):
         lines = (text or "").split("\n")
@@ -48,11 +48,11 @@ def without_repeated_lines(rows: list[tuple[int, str | None]], run: int, words:
         for size in range(1, run + 1):
             for k in range(len(lines) - size + 1):
                 window = tuple(line.strip(" ") for line in lines[k:k + size])
-                if size < run and len(" ".join(window).split()) < words:
+                if len(" ".join(window).split()) < (words if size < run else run_words):
                     continue
-                if window in seen:
+                doc, first = seen.setdefault(window, (i, k))
+                if doc != i or k >= first + size:
                     gone |= set(range(k, k + size))
-                seen.add(window)
         out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone) if gone else text
     return out
 
