@@ -74,20 +74,20 @@ def signatures(n: int, alone: int, shared: list[tuple[int, int]], rest: list[int
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The matrix of links between the sets, by exact Jaccard similarity; none links with itself."""
-    sizes = np.array([len(s) for s in sets], np.float32)
+    sizes = np.array([len(s) for s in sets])
     _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
+    owner = np.repeat(np.arange(len(sets)), sizes)
     column = np.cumsum(count > 1) - 1
     keep = count[token] > 1
     token, owner = column[token[keep]], owner[keep]
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
+    both = np.zeros((len(sets), len(sets)), np.int64)
     for start in range(0, int(column[-1]) + 1, TOKEN_COLUMNS):
         a, b = np.searchsorted(token, (start, start + TOKEN_COLUMNS))
         part = np.zeros((len(sets), TOKEN_COLUMNS), np.float32)
         part[owner[a:b], token[a:b] - start] = 1
-        both += part @ part.T
+        both += (part @ part.T).astype(np.int64)  # counts up to the width of a part are exact
     links = both * (100 + percent) >= percent * (sizes[:, None] + sizes)
     np.fill_diagonal(links, False)
     return links
