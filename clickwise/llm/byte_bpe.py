@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from contextlib import closing
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +27,10 @@ SPLIT_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 PART_CHARS = 1 << 20  # of texts split and encoded together
 QUERY_ROWS = 1 << 21  # that a recursive query may make; it keeps those of all its turns in memory
-CACHE_WORDS = 500_000  # kept by a worker process; with more, it starts afresh
+CACHE_BYTES = 64 << 20  # of words that a task remembers; with more, it starts afresh
+WORD_BYTES = 250  # that a remembered word takes besides its letters and ids
 LONG_WORD = 512  # characters; contracted many pairs at a time
+HUGE_WORD = 20_000  # characters; contracted with a heap, since a query would keep several copies in memory
 
 # The tokens a word ends with, in order, with their bytes.
 RESULT = """
@@ -72,6 +77,11 @@ WITH RECURSIVE step(word, turn, pos, token) AS (
    FROM (SELECT *, lag(joins) OVER (PARTITION BY word ORDER BY n) AS taken FROM marked) WHERE taken IS NOT TRUE))
 """ + RESULT
 
+# The bytes of each list of ids, in order of position.
+DECODE = """
+SELECT doc, unhex(string_agg(hex(v.bytes), '' ORDER BY i.pos)) AS bytes FROM ids i JOIN vocabulary v ON v.id = i.token GROUP BY doc
+"""
+
 
 class Vocabulary(NamedTuple):
     """Token bytes by id, and every way to join two tokens to a third; a few MB whatever the corpus."""
@@ -109,13 +119,28 @@ class WordCoder:
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known_bytes = 0
+        self.merge_table = merges
+
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        """What each pair of tokens merges into; only words too long for a query need it here."""
+        pairs = self.merge_table["a"].to_numpy().astype(np.int64) << 32 | self.merge_table["b"].to_numpy()
+        return dict(zip(pairs.tolist(), self.merge_table["merged"].to_pylist()))
+
+    def close(self) -> None:
+        self.db.close()
+        self.known.clear()
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not known yet; long ones one by one."""
+        if self.known_bytes > CACHE_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
         part, size = [], 0
         for word in words - self.known.keys():
             if len(word) > LONG_WORD:
-                self._encode([word], self._contract_long)
+                self._encode([word], self._contract_long if len(word) <= HUGE_WORD else self._contract_heap)
                 continue
             length = len(word.encode("utf-8", "surrogatepass"))
             rows = length * (length + 1) // 2  # each turn leaves one token less
@@ -142,6 +167,46 @@ class WordCoder:
             if tokens["turn"][0].as_py() < turns:
                 return tokens
 
+    def _contract_heap(self, table: pa.Table) -> pa.Table:
+        """One word of any length: a heap gives the next pair to merge, and neighbours are linked by position."""
+        token = table["token"].to_pylist()
+        n, merges = len(token), self.merges
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def pair(i: int, j: int) -> int | None:
+            merged = merges.get(token[i] << 32 | token[j])
+            return None if merged is None else merged << 32 | i
+
+        heap = [x for x in map(pair, range(n - 1), range(1, n)) if x is not None]
+        heapify(heap)
+        while heap:
+            next_pair = heappop(heap)
+            i = next_pair & 0xFFFFFFFF
+            j = after[i]
+            if token[i] < 0 or j == n or pair(i, j) != next_pair:
+                continue  # one of the two has merged since
+            token[i], token[j], after[i] = next_pair >> 32, -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+                if (new := pair(i, after[i])) is not None:
+                    heappush(heap, new)
+            if i and (new := pair(before[i], i)) is not None:
+                heappush(heap, new)
+        ids = np.array([t for t in token if t >= 0], np.int32)
+        self.db.register("ids", pa.table({"pos": np.arange(len(ids)), "token": ids}))
+        rows = self.db.sql("SELECT 0 AS word, token, bytes FROM ids JOIN vocabulary ON id = token ORDER BY pos").to_arrow_table()
+        self.db.unregister("ids")
+        return rows
+
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes that each list of little-endian 32-bit ids stands for."""
+        sizes = np.array([len(x) // 4 for x in ids])
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        self.db.register("ids", pa.table({"doc": doc, "pos": np.arange(len(doc)), "token": np.frombuffer(b"".join(ids), "<u4")}))
+        found = dict(self.db.sql(DECODE).fetchall())
+        self.db.unregister("ids")
+        return [found.get(k, b"") for k in range(len(ids))]
+
     def _encode(self, words: list[str], contract: Callable[[pa.Table], pa.Table]) -> None:
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.array([len(x) for x in raw])
@@ -157,6 +222,7 @@ class WordCoder:
         start = at = 0
         for word, end, length in zip(words, ends.tolist(), lengths.tolist()):
             self.known[word] = ids[start:end], decoded[at:at + length]
+            self.known_bytes += WORD_BYTES + 2 * length + end - start
             start, at = end, at + length
 
 
@@ -168,23 +234,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     so repeated rows don't matter. Columns with the names of the new ones are replaced.
     """
     prepare(docs.sparkSession)
-    # A worker process holds the broadcast value for all its tasks, so they share the coder that the first one puts there.
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), []))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import regex
 
-        tables, opened = shared.value
-        if not opened:
-            opened.append(WordCoder(*tables))
-        split, coder = regex.compile(SPLIT_PATTERN), opened[0]
-        for part in (part for batch in batches for part in in_parts(batch.fillna("").tolist(), PART_CHARS)):
-            texts = [split.findall(t) for t in part]
-            if len(coder.known) > CACHE_WORDS:
-                coder.known.clear()
-            coder.learn(set().union(*texts))
-            yield pd.DataFrame([map(b"".join, zip(*map(coder.known.__getitem__, words))) if words else (b"", b"") for words in texts],
-                               columns=["ids", "decoded"])
+        split = regex.compile(SPLIT_PATTERN)
+        with closing(WordCoder(*shared.value)) as coder:
+            for part in (part for batch in batches for part in in_parts(batch.fillna("").tolist(), PART_CHARS)):
+                texts = [split.findall(t) for t in part]
+                coder.learn(set().union(*texts))
+                yield pd.DataFrame([map(b"".join, zip(*map(coder.known.__getitem__, words))) if words else (b"", b"") for words in texts],
+                                   columns=["ids", "decoded"])
 
     code = F.pandas_udf(run, "ids binary, decoded binary")
     return (docs.withColumn("_code", code(F.col(text_col)))
@@ -192,6 +253,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
                     F.col("_code.decoded").alias(decoded_col)))
 
 
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
+    """All columns plus the text that stored token ids stand for; a column of its name is replaced.
+
+    Null and empty ids give an empty text. Ids that break a character in two show U+FFFD in its place.
+    """
+    prepare(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with closing(WordCoder(*shared.value)) as coder:
+            for part in (part for batch in batches for part in in_parts([x or b"" for x in batch], PART_CHARS)):
+                yield pd.Series([x.decode("utf-8", "replace") for x in coder.decode(part)], dtype=object)
+
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    return docs.select(*columns, F.pandas_udf(run, "string")(F.col(ids_col)).alias(text_col))
+
+
 def token_digests(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: the number of tokens, and the SHA-256 of the ids and of the decoded bytes."""
     coded = encode(docs.select(id_col, text_col), vocabulary, text_col, "ids", "decoded")
