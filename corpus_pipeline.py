@@ -16,10 +16,28 @@ from clickwise.llm.queries import TOKEN_FILE, documents
 from clickwise.session import new_run_dir
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat an id, only the smallest one. Rows without an id all stay.
+
+    Ids alone are counted, so only rows of repeated ids are shuffled with their texts.
+    """
+    repeated = docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    smallest = docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(smallest)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Documents without a language get the predicted one. If none has a language, there is nothing to learn from: they stay as they are.
+    Rows that repeat an id are removed first.
+    """
+    docs = one_row_per_id(docs)
     model = language_id.train(docs)
-    return language_id.predict(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    known = language_id.predict(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
