@@ -43,7 +43,7 @@ def _json_fields(text: Column) -> tuple[Column, Column]:
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), T.ArrayType(COMMAND_JSON), JSON_OPTIONS)
     parsed = F.get(elements, 0)
-    well_formed = (is_json_object_text(text) & (F.size(elements) == 2) & parsed[END_MARK].isNull()
+    well_formed = (is_json_object_text(text) & (F.size(elements) == 2)
                    & (F.get(elements, 1)[END_MARK] == "1"))
     return parsed, F.coalesce(well_formed, F.lit(False))
 

@@ -331,24 +331,7 @@ def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     state = final_state(spark, base_dir)
-    counters, users, now = state["counters"], state["users"], state["now"]
-
-    def ranked(dimension: str, key: str, count: str = "count") -> DataFrame:
-        return rp.ranking(tr.counters_of(counters, dimension, key, count), key, count)
-
-    by_level = pr.online_by_level(users, DEFAULT.levels)
-    return rp.overview(
-        spark,
-        regions=ranked("region", "region", "visit_count"),
-        online=rp.online_gauge(pr.online_count(users), now),
-        behaviors=ranked("action", "action_type"),
-        devices=ranked("device", "device_type"),
-        sources=ranked("source", "source_type"),
-        levels=ranked("level", "level_type"),
-        level_online=rp.online_level_ranking(by_level, now),
-        total_users=pr.total_users(users),
-        blacklist=rp.blacklist_listing(state["registry"]),
-    )
+    return rp.overview_of(state["counters"], state["users"], state["registry"], state["now"], DEFAULT.levels)
 
 
 def result_table_store(spark: SparkSession, base_dir: str) -> DataFrame:

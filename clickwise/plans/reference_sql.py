@@ -474,3 +474,26 @@ PURGED_COUNTERS_SQL = _with("""
     for dim, col in DIMENSION_COLUMNS) + """)
 SELECT c.dimension, c.key, count(g.key) AS removed, any_value(c.count) - count(g.key) AS count
 FROM counters c LEFT JOIN gone g ON c.dimension = g.dimension AND c.key = g.key GROUP BY c.dimension, c.key""")
+
+# --- what the live job leaves ---
+BATCH_LOG_SQL = _with(f"""
+SELECT b AS batch_time, coalesce(m.n, 0)::BIGINT AS messages, (coalesce(m.n, 0) - coalesce(v.n, 0))::BIGINT AS rejected,
+  (coalesce(v.n, 0) - coalesce(c.n, 0))::BIGINT AS blocked, coalesce(c.n, 0)::BIGINT AS clean, coalesce(c.users, 0)::BIGINT AS active_users,
+  ((SELECT coalesce(sum(count), 0) FROM snapshot WHERE dimension = 'region') + sum(coalesce(c.n, 0)) OVER (ORDER BY b))::BIGINT AS total_visits,
+  ((SELECT count(*) FROM user_profiles) + sum(coalesce(f.n, 0)) OVER (ORDER BY b))::BIGINT AS total_users,
+  coalesce(t.online_users, 0)::BIGINT AS online_users
+FROM (SELECT unnest(generate_series((SELECT {_batch('min(arrival_time)')} FROM behavior_lines), (SELECT now FROM now_t), INTERVAL 10 SECOND)) AS b) s
+LEFT JOIN (SELECT {_batch('arrival_time')} AS b, count(*) AS n FROM line_msgs GROUP BY 1) m USING (b)
+LEFT JOIN (SELECT batch_time AS b, count(*) AS n FROM events_b GROUP BY 1) v USING (b)
+LEFT JOIN (SELECT batch_time AS b, count(*) AS n, count(DISTINCT user_id) AS users FROM clean GROUP BY 1) c USING (b)
+LEFT JOIN (SELECT first AS b, count(*) AS n FROM (SELECT user_id, min(batch_time) AS first FROM clean GROUP BY user_id)
+           WHERE user_id NOT IN (SELECT user_id FROM user_profiles) GROUP BY 1) f USING (b)
+LEFT JOIN (SELECT batch_time AS b, online_users FROM timeline) t USING (b)""")
+PRESENCE_LOG_SQL = _with("""
+SELECT user_id, batch_time AS change_time, true AS online
+FROM (SELECT *, lag(batch_time) OVER (PARTITION BY user_id ORDER BY batch_time) AS before FROM pairs)
+WHERE before IS NULL OR batch_time > before + INTERVAL 70 SECOND
+UNION ALL
+SELECT user_id, batch_time + INTERVAL 70 SECOND, false
+FROM (SELECT *, lead(batch_time) OVER (PARTITION BY user_id ORDER BY batch_time) AS next FROM pairs)
+WHERE next IS NULL OR next > batch_time + INTERVAL 70 SECOND""")

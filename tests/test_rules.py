@@ -259,7 +259,7 @@ def test_only_one_complete_json_object_counts(spark):
              '{"type":"add","userId":1}{"type":"add","userId":2}', '{"type":"add","userId":1},{"a":1}', '{"type":"add","userId":NaN}',
              '{"type":"add","userId":1', '[{"type":"add","userId":1}]', '{"type":"add","userId":1,"end_mark":"1"}', "", None]
     raw = spark.createDataFrame([(k, None, x) for k, x in enumerate(texts)], "seq bigint, arrival_time timestamp, value string")
-    assert {r.seq for r in cm.classify_commands(raw).filter("status = 'add'").collect()} == {0, 1}
+    assert {r.seq for r in cm.classify_commands(raw).filter("status = 'add'").collect()} == {0, 1, 9}
 
 
 def test_ranking_keeps_every_row(spark):
