@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from clickwise.config import BATCH_INTERVAL_SECONDS, LEVELS, ONLINE_TIMEOUT_SECONDS
+from clickwise.functions.columns import running_sums
 from clickwise.functions.time import seconds_before
 from clickwise.session import materialize
 
@@ -153,14 +155,34 @@ def online_gauges(users: DataFrame, now: Column, levels: Sequence[str] = LEVELS)
     return overall.unionByName(per_level).withColumn("update_time", now)
 
 
-def _covered_batches(pairs: DataFrame, interval_seconds: int, timeout_seconds: int) -> DataFrame:
-    """Each active ``(user, batch)`` spread to every batch end it keeps the user online for."""
-    steps = timeout_seconds // interval_seconds
-    offsets = F.sequence(F.lit(0), F.lit(steps))
-    return pairs.select(
-        "user_id",
-        F.explode(F.transform(offsets, lambda k: F.col("batch_time")
-                              + F.make_dt_interval(secs=k * F.lit(interval_seconds)))).alias("b"))
+def presence_changes(active: DataFrame, online: DataFrame | None, now: Column, interval_seconds: int = BATCH_INTERVAL_SECONDS,
+                     timeout_seconds: int = ONLINE_TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Who comes online and goes offline up to ``now``, and the users to remember with their last active batch.
+
+    ``active`` has the new (user, batch) pairs, ``online`` the users online before. A user's rows are their active batches, so the
+    window costs no more than these.
+    """
+    lasts = timeout_seconds + interval_seconds  # the first batch end beyond the timeout
+    rows = active.select("user_id", "batch_time", F.lit(False).alias("carried"))
+    if online is not None:
+        rows = rows.unionByName(online.filter("is_online").select("user_id", F.col("last_batch").alias("batch_time"), F.lit(True).alias("carried")))
+    order = Window.partitionBy("user_id").orderBy("batch_time")
+    ends = F.col("batch_time") + F.make_dt_interval(secs=F.lit(lasts))
+    rows = (rows.withColumn("before", F.lag(ends).over(order)).withColumn("next", F.lead("batch_time").over(order))
+            .withColumn("ends", ends))
+    comes = ~F.col("carried") & (F.col("before").isNull() | (F.col("before") < F.col("batch_time")))
+    goes = (F.col("ends") <= now) & (F.col("next").isNull() | (F.col("next") > F.col("ends")))
+    moves = F.array(F.struct(F.col("batch_time").alias("change_time"), F.lit(True).alias("online"), comes.alias("real")),
+                    F.struct(F.col("ends").alias("change_time"), F.lit(False).alias("online"), goes.alias("real")))
+    changes = rows.select("user_id", F.inline(moves)).filter("real").drop("real")
+    last = rows.filter("next IS NULL").withColumn("is_online", F.col("ends") > now).filter("NOT carried OR NOT is_online")
+    return changes, last.select("user_id", F.col("batch_time").alias("last_batch"), "is_online")
+
+
+def online_moves(changes: DataFrame) -> DataFrame:
+    """By how much the number of online users changes at each batch end."""
+    return changes.groupBy(F.col("change_time").alias("batch_time")).agg(
+        F.sum(F.when(F.col("online"), 1).otherwise(-1)).alias("online_users"))
 
 
 def batch_series(start: Column, end: Column, interval_seconds: int, anchor: DataFrame) -> DataFrame:
@@ -187,17 +209,15 @@ def online_timeline(clean: DataFrame, now: Column,
     """The online gauge after every batch, including batches without events.
 
     ``online_users`` at ``b`` counts distinct users with a clean batch in
-    ``[b - timeout, b]``. Each active (user, batch) pair is spread to the
-    batch ends it covers and the distinct users per end are counted; the
-    counts are joined onto the dense series of batch ends up to ``now``.
+    ``[b - timeout, b]``. Each user adds one where a period online starts and
+    takes one away where it ends; the gauge is the running sum of these.
     """
-    pairs = materialize(batch_active_users(clean))
-    covered = _covered_batches(pairs, interval_seconds, timeout_seconds).distinct()
-    counts = covered.groupBy(F.col("b").alias("batch_time")).agg(F.count(F.lit(1)).alias("_n"))
-    start = pairs.agg(F.min("batch_time").alias("_first"))
+    changes, _ = presence_changes(batch_active_users(clean), None, now, interval_seconds, timeout_seconds)
+    moves = materialize(online_moves(changes))  # two rows a batch end at most
+    start = moves.agg(F.min("batch_time").alias("_first"))
     series = batch_series(F.col("_first"), now, interval_seconds, start)
-    return (series.join(counts, "batch_time", "left")
-            .select("batch_time", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("online_users")))
+    rows = series.join(moves, "batch_time", "left").na.fill(0)
+    return running_sums(rows, "batch_time", ["online_users"]).select("batch_time", "online_users")
 
 
 def approx_online_timeline(clean: DataFrame, now: Column,

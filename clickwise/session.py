@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -81,5 +82,5 @@ def materialize(df):
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_root(spark), "clickwise", "checkpoints"))
+        sc.setCheckpointDir(new_run_dir(spark, "checkpoints"))
     return df.checkpoint(eager=True)
