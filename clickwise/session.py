@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_run_dirs: set[str] = set()
+
 
 def build_session(app_name: str = "clickwise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -59,16 +61,24 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(folder)
     files.deleteOnExit(folder)
+    _run_dirs.add(path)
     return path
 
 
-def stored(df, name: str = "table"):
-    """``df`` written to the shared folder as Parquet and read again.
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``new_run_dir`` before the application ends, once nothing reads it any more."""
+    _run_dirs.remove(path)  # fails for a folder that this process did not make
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df, name: str = "table", folder: str | None = None):
+    """``df`` written to the shared folder, or to a ``folder`` of ``new_run_dir``, as Parquet and read again.
 
     Cuts the lineage as ``materialize`` does. The compressed columns take a fraction of a
     checkpoint's space, which matters for tables that grow with the log or corpus.
     """
-    path = os.path.join(new_run_dir(df.sparkSession, name), "rows")
+    path = os.path.join(folder or new_run_dir(df.sparkSession, name), f"{name}-rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
