@@ -22,7 +22,7 @@ from clickwise.llm.bitmaps import build_bitmap, maybe_in
 from clickwise.llm.shingles import BYTE_HASHES, Powers, mix
 from clickwise.llm.suffix_array import equal_prefixes, suffix_array
 from clickwise.llm.tasks import prepare
-from clickwise.session import stored
+from clickwise.session import new_run_dir, remove_run_dir, stored
 
 LENGTH = 50
 ANCHOR = 16
@@ -117,9 +117,10 @@ def earlier_windows(batch: pd.DataFrame, length: int) -> pd.DataFrame:
                          "a": at[gone[new]], "b": at[gone[last]] + 1})
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, folder: str) -> DataFrame:
     """``doc``, and ``a`` to ``b`` (exclusive): starts of windows that also start in a smaller ``doc``. Needs doc and text.
 
+    The result reads tables kept in ``folder``.
     Tables carry the lower half of an anchor's hash. Anchors that share it are only looked at together.
     """
     context = docs.sparkSession.sparkContext
@@ -141,11 +142,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 yield found.assign(doc=batch["doc"].to_numpy()[found["row"]], anchor=found["anchor"].astype("int32"))[
                     ["doc", "anchor", "run", "start", "stop"]]
 
-    held = stored(docs.mapInPandas(places, "doc bigint, anchor int, run bigint, start int, stop int"))
+    held = stored(docs.mapInPandas(places, "doc bigint, anchor int, run bigint, start int, stop int"), "held", folder)
     distinct = stored(held.groupBy("anchor", "run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
-                                                        F.max(F.col("stop") - F.col("start")).alias("windows")))
+                                                        F.max(F.col("stop") - F.col("start")).alias("windows")), "distinct", folder)
     edges = stored(distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
-                                                  F.sum(F.col("windows") + length - 1).alias("bytes")).filter("a != b"))
+                                                  F.sum(F.col("windows") + length - 1).alias("bytes")).filter("a != b"), "edges", folder)
     at_edges = context.broadcast(build_bitmap(edges, "anchor"))
     shards = 1 + int(edges.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES
 
@@ -180,10 +181,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     judged on the text as it came. Null texts count as empty. Ids are integers that name one document each: a row with a null
     id loses nothing, and rows that repeat an id are treated as one document, of which all copies lose the same.
     """
-    prepare(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length)
-    spans = windows.groupBy("doc").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    folder = new_run_dir(spark, "passages")
+    windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length, folder)
+    spans = stored(windows.groupBy("doc").agg(F.collect_set(F.struct("a", "b")).alias("spans")), "spans")
+    remove_run_dir(spark, folder)
+    touched = spark.sparkContext.broadcast(build_bitmap(spans.select(F.xxhash64("doc").alias("key")), "key"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for text, spans in batches:
@@ -202,7 +207,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     result = F.pandas_udf(cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return (texts.join(spans, "doc", "left").select("doc", result("text", "spans").alias("r"))
+    # Only texts that may lose something meet their spans; the others are answered where they are read.
+    maybe = F.pandas_udf(lambda keys: pd.Series(maybe_in(touched.value, keys.to_numpy(np.int64))), "boolean")
+    marked = texts.withColumn("touched", maybe(F.xxhash64("doc")))
+    whole = marked.filter("NOT touched").select("doc", F.coalesce("text", F.lit("")).cast("binary").alias("kept")).select(
+        "doc", F.struct(F.octet_length("kept").cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"),
+                        F.lit(0).cast("bigint").alias("n_spans"), "kept").alias("r"))
+    cut_texts = marked.filter("touched").select("doc", "text").join(spans, "doc", "left").select("doc", result("text", "spans").alias("r"))
+    return (whole.unionByName(cut_texts)
             .select(F.col("doc").alias(id_col), "r.n_bytes", "r.n_removed", "r.n_spans", "r.kept"))
 
 
