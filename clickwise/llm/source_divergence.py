@@ -10,7 +10,6 @@ roots: the same pair of nodes, wherever it occurs, is visited and priced once.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,9 +26,9 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000  # shares are whole billionths
 SHARD_CELLS = 1 << 18  # terms times sources in one shard, about
-HELD_TERMS = 200_000  # counted in a task before they are handed on
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+HELD_TERMS = 500_000  # counted in a task before they are handed on
+# What each byte of a text stands for: A-Z count as a-z, a-z and all beyond ASCII as themselves, and other signs part terms.
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 # Plain formulation over ``documents``, with the same columns.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -65,28 +64,27 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its ``n`` occurrences there, and in how many ``docs``. Needs text, lang and source."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        term = re.compile(TERM)
-        occurrences: Counter = Counter()
-        holders: Counter = Counter()
+        found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
         def rows() -> pd.DataFrame:
-            lang, source, words = zip(*occurrences) if occurrences else ((), (), ())
-            found = pd.DataFrame({"lang": lang, "source": source, "term": words, "n": list(occurrences.values()),
-                                  "docs": [holders[k] for k in occurrences]})
-            occurrences.clear()
-            holders.clear()
-            return found
+            """One row per language and source, with its terms in arrays."""
+            part = pd.DataFrame([(*at, [t.decode("utf-8", "surrogatepass") for t in n], list(n.values()), list(map(holders.__getitem__, n))) for at, (n, holders) in found.items()],
+                                columns=["lang", "source", "term", "n", "docs"])
+            found.clear()
+            return part
 
         for batch in batches:
             for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
-                for word, n in Counter(term.findall(text.translate(LOWER))).items():
-                    occurrences[lang, source, word] += n
-                    holders[lang, source, word] += 1
-                if len(occurrences) > HELD_TERMS:
-                    yield rows()
+                occurrences, holders = found.setdefault((lang, source), (Counter(), Counter()))
+                words = text.encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()
+                occurrences.update(words)
+                holders.update(set(words))
+            if sum(len(n) for n, _ in found.values()) > HELD_TERMS:
+                yield rows()
         yield rows()
 
-    parts = docs.mapInPandas(count, "lang string, source string, term string, n bigint, docs bigint")
+    parts = docs.mapInPandas(count, "lang string, source string, term array<string>, n array<bigint>, docs array<bigint>")
+    parts = parts.select("lang", "source", F.inline(F.arrays_zip("term", "n", "docs")))
     return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
