@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from clickwise.llm import byte_bpe, decontaminate, language_id, line_dedup, ngram_join
 from clickwise.llm.queries import TOKEN_FILE, documents
-from clickwise.session import new_run_dir
+from clickwise.session import new_run_dir, stored
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that repeat an id, only the smallest one. Rows without an id all stay.
 
-    Ids alone are counted, so only rows of repeated ids are shuffled with their texts.
+    Ids alone are counted first. They are written as a table, so that Spark knows its size and broadcasts a small one; texts
+    are shuffled only where very many ids repeat.
     """
-    repeated = docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    repeated = stored(docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
     smallest = docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(smallest)
 
