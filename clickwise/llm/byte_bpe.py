@@ -27,7 +27,7 @@ SPLIT_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 PART_CHARS = 1 << 20  # of texts split and encoded together
 QUERY_ROWS = 1 << 21  # that a recursive query may make; it keeps those of all its turns in memory
-CACHE_BYTES = 64 << 20  # of words that a task remembers; with more, it starts afresh
+CACHE_BYTES = 160 << 20  # of words that a task remembers; with more, it starts afresh
 WORD_BYTES = 250  # that a remembered word takes besides its letters and ids
 LONG_WORD = 512  # characters; contracted many pairs at a time
 HUGE_WORD = 20_000  # characters; contracted with a heap, since a query would keep several copies in memory
