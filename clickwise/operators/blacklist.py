@@ -12,13 +12,13 @@ a crawler that sends a large share of the traffic is spread over its hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickwise.config import BATCH_INTERVAL_SECONDS
 from clickwise.functions.text import json_string_literal
-from clickwise.functions.time import format_utc
+from clickwise.functions.time import format_utc, seconds_before
 from clickwise.operators.batches import with_batch_time
 from clickwise.operators.commands import parse_commands, valid_commands
 
@@ -105,6 +105,36 @@ def blocked_event_report(events: DataFrame, changelog: DataFrame) -> DataFrame:
                  F.max("batch_time").alias("last_batch")))
 
 
+def registry_changelog(registry: DataFrame, requests: DataFrame, start: Column,
+                       interval_seconds: int = BATCH_INTERVAL_SECONDS) -> DataFrame:
+    """Who was listed in the registry since when, in the changelog's own terms.
+
+    Valid requests list and unlist users as of their batch; stored entries count as listed from before ``start``, a
+    batch no later than any event's.
+    """
+    valid = requests.filter("valid")
+    edits = valid.select("user_id", "op", F.col("received_at").alias("arrival_time"), F.col("request_id").alias("seq"))
+    edits = with_batch_time(edits, interval_seconds)
+    earliest = F.least(start, edits.agg(F.min("batch_time")).scalar())
+    before = seconds_before(earliest, interval_seconds)
+    entries = registry.select("user_id", F.lit("add").alias("op"), before.alias("arrival_time"),
+                              F.lit(None).cast(edits.schema["seq"].dataType).alias("seq"), before.alias("batch_time"))
+    return edits.select(*entries.columns).unionByName(entries)
+
+
+def enforcement_audit(events: DataFrame, changelog: DataFrame, listings: DataFrame) -> DataFrame:
+    """Users whose events counted although they were listed, or were dropped although they were not.
+
+    ``events`` has one row per accepted event, ``listings`` comes from :func:`registry_changelog`. Both are judged as of the
+    event's batch, so a command that came late, broken or never shows up here.
+    """
+    dropped = with_blocked(events, changelog).withColumnRenamed("_blocked", "dropped")
+    judged = with_blocked(dropped, listings).filter(F.col("_blocked") != F.col("dropped"))
+    return judged.groupBy("user_id").agg(
+        F.count_if("_blocked").alias("counted_listed"), F.count_if("dropped").alias("dropped_unlisted"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+
+
 def blacklist_intervals(changelog: DataFrame) -> DataFrame:
     """Blocked periods per user: from an add while unblocked to the next remove.
 

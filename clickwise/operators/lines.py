@@ -39,7 +39,8 @@ REJECT_REASONS = ("null_payload", "field_count", "bad_number", "missing_field",
 PARSED_COLUMNS = ("seq", "arrival_time") + EVENT_FIELDS
 
 
-def _fields(value: Column) -> Column:
+def split_fields(value: Column) -> Column:
+    """The tab-separated fields of a message without its trailing tabs."""
     return F.split(F.rtrim(value, F.lit("\t")), "\t", -1)
 
 
@@ -50,7 +51,7 @@ def annotate_lines(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFram
     action check. Parsed columns are only meaningful where the field count
     holds.
     """
-    with_fields = raw.withColumn("_fields", _fields(F.col("value")))
+    with_fields = raw.withColumn("_fields", split_fields(F.col("value")))
     raw_field = {name: F.get(F.col("_fields"), i) for i, name in enumerate(EVENT_FIELDS)}
     parsed = [F.col(c) for c in raw.columns] + [
         F.coalesce(F.size("_fields") == FIELD_COUNT, F.lit(False)).alias("_count_ok"),
@@ -75,7 +76,7 @@ def annotate_lines(raw: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFram
 def field_count_check(raw: DataFrame) -> DataFrame:
     """Messages whose payload has exactly ten fields once trailing tabs are removed."""
     msgs = distinct_messages(raw.select("seq", "value"))
-    return msgs.filter(F.size(_fields(F.col("value"))) == FIELD_COUNT).select("seq", "value")
+    return msgs.filter(F.size(split_fields(F.col("value"))) == FIELD_COUNT).select("seq", "value")
 
 
 def numeric_field_check(raw: DataFrame) -> DataFrame:

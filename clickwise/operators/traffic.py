@@ -9,6 +9,7 @@ stage, so a hot key never moves more than one row per map task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,20 @@ def clean_counts(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count"), F.max("batch_time").alias("update_time")))
 
 
+def traffic_cube(clean: DataFrame) -> DataFrame:
+    """Events and distinct visitors for every choice of region, action, device, source and level; null stands for all values.
+
+    Events are counted per user before they are spread over the 32 choices, and per user and combination before the
+    visitors are, so the row that covers everything is a sum of counts like any other.
+    """
+    names = [dimension for dimension, _ in DIMENSION_COLUMNS]
+    per_user = (clean.groupBy("user_id", *[F.col(column).alias(dimension) for dimension, column in DIMENSION_COLUMNS])
+                .agg(F.count(F.lit(1)).alias("events")))
+    choices = [["user_id", *kept] for size in range(len(names) + 1) for kept in combinations(names, size)]
+    visits = per_user.groupingSets(choices, "user_id", *names).agg(F.sum("events").alias("events"))
+    return visits.groupBy(*names).agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("visitors"))
+
+
 def running_counters(clean: DataFrame) -> DataFrame:
     """Each key's cumulative count after every batch that changed it.
 

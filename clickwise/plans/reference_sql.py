@@ -497,3 +497,25 @@ UNION ALL
 SELECT user_id, batch_time + INTERVAL 70 SECOND, false
 FROM (SELECT *, lead(batch_time) OVER (PARTITION BY user_id ORDER BY batch_time) AS next FROM pairs)
 WHERE next IS NULL OR next > batch_time + INTERVAL 70 SECOND""")
+TRAFFIC_CUBE_SQL = _with("""
+SELECT region, action, device, source, user_level AS level, count(*) AS events, count(DISTINCT user_id) AS visitors
+FROM clean GROUP BY CUBE (region, action, device, source, user_level)""")
+ACTION_FLOW_SQL = _with("""
+, steps AS (
+  SELECT user_id, action, lead(action) OVER w AS next_action, lag(action) OVER w AS previous FROM clean
+  WINDOW w AS (PARTITION BY user_id ORDER BY batch_time, seq))
+SELECT action, next_action, count(*) AS transitions, count(DISTINCT user_id) AS users FROM (
+  SELECT user_id, action, next_action FROM steps UNION ALL
+  SELECT user_id, NULL, action FROM steps WHERE previous IS NULL)
+GROUP BY ALL""")
+ENFORCEMENT_AUDIT_SQL = _with(f"""
+, edits AS (
+  SELECT user_id, {_batch('received_at')} AS batch_time, arg_max(op, (received_at, request_id)) AS op
+  FROM requests WHERE valid GROUP BY ALL),
+judged AS (
+  SELECT g.user_id, g.batch_time, coalesce(g.state = 'add', false) AS dropped,
+    coalesce(e.op = 'add', g.user_id IN (SELECT user_id FROM registry)) AS listed
+  FROM gated g ASOF LEFT JOIN edits e ON g.user_id = e.user_id AND g.batch_time >= e.batch_time)
+SELECT user_id, count(*) FILTER (listed) AS counted_listed, count(*) FILTER (dropped) AS dropped_unlisted,
+  min(batch_time) AS first_batch, max(batch_time) AS last_batch
+FROM judged WHERE listed <> dropped GROUP BY user_id""")

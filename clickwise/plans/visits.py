@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.config import DEFAULT
+from clickwise.functions.time import batch_end
 from clickwise.operators import blacklist as bl
 from clickwise.operators import export as ex
+from clickwise.operators import history as hs
 from clickwise.operators import lines as ln
+from clickwise.operators import repair as rr
+from clickwise.operators import traffic as tr
 from clickwise.operators import visits as vs
 from clickwise.plans import inputs as i
 from clickwise.plans.batch import COUNTED
@@ -83,3 +87,39 @@ def purge_blocked_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     blocked = bl.blacklist_state(i.changelog(spark, base_dir))
     events = i.clean_events(spark, base_dir, *COUNTED, "user_id")
     return stored(vs.purge_blocked_traffic(i.counter_snapshot(spark, base_dir), events, blocked, DEFAULT.actions), "corrected-counters")
+
+
+def repair_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected messages that only had stray spaces or foreign digits, repaired and sent again."""
+    repaired = stored(rr.repair_rejected_lines(i.raw_lines(spark, base_dir), DEFAULT.actions), "repaired")
+    rr.send_repaired(repaired, f"{new_run_dir(spark, 'repaired-messages')}/messages")
+    return repaired
+
+
+def enforcement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who were counted while listed in the registry, or dropped while not."""
+    lines = i.raw_lines(spark, base_dir)
+    events = i.accepted_events(lines).select("seq", "user_id", "batch_time").distinct()
+    first = batch_end(lines.agg(F.min("arrival_time")).scalar(), DEFAULT.interval_seconds)
+    listings = bl.registry_changelog(i.registry(spark, base_dir), i.block_requests(spark, base_dir), first, DEFAULT.interval_seconds)
+    return bl.enforcement_audit(events, i.changelog(spark, base_dir), listings)
+
+
+def traffic_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and visitors for every combination of the five counter columns, written as a table."""
+    return stored(tr.traffic_cube(i.clean_events(spark, base_dir, *COUNTED, "user_id")), "traffic-cube")
+
+
+def action_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What users do next, and with which actions they arrive and leave."""
+    return vs.action_flow(i.clean_events(spark, base_dir, "user_id", "batch_time", "action"), DEFAULT.actions)
+
+
+def overview_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's overview record as it stood at every full hour, written as a table."""
+    clean = stored(i.clean_events(spark, base_dir, *COUNTED, "user_id", "user_name"), "clean-events")
+    history = hs.overview_history(
+        i.counter_snapshot(spark, base_dir), i.user_profiles(spark, base_dir), i.registry(spark, base_dir), i.block_requests(spark, base_dir),
+        clean, hs.full_hours(i.raw_lines(spark, base_dir), DEFAULT.interval_seconds), DEFAULT.actions, DEFAULT.levels,
+        DEFAULT.interval_seconds, DEFAULT.timeout_seconds)
+    return stored(history, "overview-history")

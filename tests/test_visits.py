@@ -22,6 +22,9 @@ CASES = {
     "user_sessions": ref.SESSIONS_SQL,
     "profile_history": ref.PROFILE_VERSIONS_SQL,
     "purge_blocked_traffic": ref.PURGED_COUNTERS_SQL,
+    "traffic_cube": ref.TRAFFIC_CUBE_SQL,
+    "action_flow": ref.ACTION_FLOW_SQL,
+    "enforcement_audit": ref.ENFORCEMENT_AUDIT_SQL,
 }
 
 
