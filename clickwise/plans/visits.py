@@ -15,6 +15,7 @@ from clickwise.operators import export as ex
 from clickwise.operators import history as hs
 from clickwise.operators import lines as ln
 from clickwise.operators import repair as rr
+from clickwise.operators import suspects as sp
 from clickwise.operators import traffic as tr
 from clickwise.operators import visits as vs
 from clickwise.plans import inputs as i
@@ -123,3 +124,11 @@ def overview_history(spark: SparkSession, base_dir: str) -> DataFrame:
         clean, hs.full_hours(i.raw_lines(spark, base_dir), DEFAULT.interval_seconds), DEFAULT.actions, DEFAULT.levels,
         DEFAULT.interval_seconds, DEFAULT.timeout_seconds)
     return stored(history, "overview-history")
+
+
+def suspect_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users not blocked yet, scored by how much they behave like those who are."""
+    events = i.accepted_events(i.raw_lines(spark, base_dir)).select("seq", "user_id", "batch_time", "action", "duration").distinct()
+    behavior = stored(sp.user_behavior(events, DEFAULT.actions), "behavior")
+    blocked = stored(sp.past_blocks(i.changelog(spark, base_dir), i.registry(spark, base_dir)), "blocked")
+    return sp.suspect_scores(sp.learn_suspects(behavior, blocked), behavior, blocked)
