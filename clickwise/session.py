@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_dirs: set[str] = set()
 
 
@@ -72,6 +75,20 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Queries made and run inside remove their shuffle files when they end, not when memory is next tidied up.
+
+    For steps whose result is kept elsewhere: on a long job their files would otherwise add up on every machine.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df, name: str = "table", folder: str | None = None):
     """``df`` written to the shared folder, or to a ``folder`` of ``new_run_dir``, as Parquet and read again.
 
@@ -79,7 +96,8 @@ def stored(df, name: str = "table", folder: str | None = None):
     checkpoint's space, which matters for tables that grow with the log or corpus.
     """
     path = os.path.join(folder or new_run_dir(df.sparkSession, name), f"{name}-rows")
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
