@@ -12,18 +12,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.session import shuffles_removed
+
 DEFAULT_BITS = 1 << 27  # 16 MiB
 BITS_PER_ROW = 32768  # what one value of bitmap_construct_agg holds
 
 
 def build_bitmap(df: DataFrame, column: str, bits: int = DEFAULT_BITS) -> np.ndarray:
     """A bitmap with the bit of every 64-bit hash in ``column`` set."""
-    at = df.select(F.pmod(F.col(column), F.lit(bits)).alias("at"))
-    rows = (at.groupBy(F.floor(F.col("at") / BITS_PER_ROW).cast("int").alias("row"))
-            .agg(F.bitmap_construct_agg(F.col("at") % BITS_PER_ROW).alias("part")))
+    with shuffles_removed(df.sparkSession):
+        at = df.select(F.pmod(F.col(column), F.lit(bits)).alias("at"))
+        rows = (at.groupBy(F.floor(F.col("at") / BITS_PER_ROW).cast("int").alias("row"))
+                .agg(F.bitmap_construct_agg(F.col("at") % BITS_PER_ROW).alias("part"))).collect()  # at most bits / 8 bytes in all
     bitmap = np.zeros(bits // 8, np.uint8)
     width = BITS_PER_ROW // 8
-    for row in rows.collect():  # at most bits / 8 bytes in all
+    for row in rows:
         bitmap[row.row * width:(row.row + 1) * width] = np.frombuffer(row.part, np.uint8)
     return bitmap
 

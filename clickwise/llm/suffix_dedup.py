@@ -162,9 +162,10 @@ def repeated_windows(docs: DataFrame, length: int, folder: str) -> DataFrame:
 
     texts = (docs.mapInPandas(contents, "doc bigint, anchor int, run bigint, text binary")
              .groupBy("anchor", "run", "text").agg(F.min("doc").alias("doc")))
-    partly = (texts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-              .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int")
-              .groupBy("anchor", "run").agg(F.collect_list(F.struct("a", "b")).alias("parts")))  # a run has few windows
+    # Stored, so that the shuffled texts are gone before the runs are joined.
+    windows = stored(texts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+                     .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int"), "windows", folder)
+    partly = windows.groupBy("anchor", "run").agg(F.collect_list(F.struct("a", "b")).alias("parts"))  # a run has few windows
 
     # All of a run goes where an earlier document has it, and parts of it in the first document that has it.
     found = distinct.join(partly, ["anchor", "run"], "left").filter("first != last OR parts IS NOT NULL")
