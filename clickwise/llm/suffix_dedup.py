@@ -7,6 +7,7 @@ equal anchors, so consecutive windows with one anchor form a run, and only runs
 Anchors seen in one document only are dropped at once. A run whose whole text stands in an earlier document is
 removed without looking closer. What is left are the edges of repeated passages: there the distinct runs around an anchor meet in
 one shard, whose suffix array is built by induced sorting and tells which of their windows an earlier document has.
+A frequent phrase may have more surroundings than a task can hold; the windows around such an anchor are compared one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from clickwise.session import new_run_dir, remove_run_dir, stored
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 4_000_000
+CROWD_BYTES = 4_000_000  # distinct runs around one anchor that still go to one shard
 PIECE = 1 << 20  # bytes looked at together
 PLACE_BITS = 22
 
@@ -117,7 +119,15 @@ def earlier_windows(batch: pd.DataFrame, length: int) -> pd.DataFrame:
                          "a": at[gone[new]], "b": at[gone[last]] + 1})
 
 
-def repeated_windows(docs: DataFrame, length: int, folder: str) -> DataFrame:
+def earlier_single_windows(found: DataFrame, length: int) -> DataFrame:
+    """What ``earlier_windows`` tells, with each window a row of its own: however many runs hold it, they meet in no one task."""
+    starts = found.select("anchor", "run", "doc", "text", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)).alias("a"))
+    windows = starts.select("anchor", "run", "doc", "a", F.substring("text", F.col("a") + 1, F.lit(length)).alias("window"))
+    first = windows.groupBy("window").agg(F.min("doc").alias("first"))
+    return windows.join(first, "window").filter("doc > first").select("anchor", "run", "a", (F.col("a") + 1).alias("b"))
+
+
+def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """``doc``, and ``a`` to ``b`` (exclusive): starts of windows that also start in a smaller ``doc``. Needs doc and text.
 
     The result reads tables kept in ``folder``.
@@ -147,24 +157,31 @@ def repeated_windows(docs: DataFrame, length: int, folder: str) -> DataFrame:
                                                         F.max(F.col("stop") - F.col("start")).alias("windows")), "distinct", folder)
     edges = stored(distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
                                                   F.sum(F.col("windows") + length - 1).alias("bytes")).filter("a != b"), "edges", folder)
-    at_edges = context.broadcast(build_bitmap(edges, "anchor"))
-    shards = 1 + int(edges.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES
-
-    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
-        for batch in batches:
-            texts = _encoded(batch)
-            for found in runs(texts, length, powers):
-                found = found[maybe_in(at_edges.value, found["anchor"].to_numpy())]
-                found = found.assign(doc=batch["doc"].to_numpy()[found["row"]]).sort_values("doc").drop_duplicates("run")
-                yield pd.DataFrame({"doc": found["doc"], "anchor": found["anchor"].astype("int32"), "run": found["run"], "text": [
-                    texts[r][a:b + length - 1] for r, a, b in zip(found["row"], found["start"], found["stop"])]})
-
-    texts = (docs.mapInPandas(contents, "doc bigint, anchor int, run bigint, text binary")
-             .groupBy("anchor", "run", "text").agg(F.min("doc").alias("doc")))
-    # Stored, so that the shuffled texts are gone before the runs are joined.
-    windows = stored(texts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-                     .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int"), "windows", folder)
+    crowds = edges.filter(F.col("bytes") > crowd_bytes)
+    at_edges, at_crowds = (context.broadcast(build_bitmap(anchors, "anchor")) for anchors in (edges, crowds))
+    shards = 1 + int(edges.filter(F.col("bytes") <= crowd_bytes).agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES
+
+    def texts_around(crowded: bool) -> DataFrame:
+        def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            powers = Powers()
+            for batch in batches:
+                texts = _encoded(batch)
+                for found in runs(texts, length, powers):
+                    anchor = found["anchor"].to_numpy()
+                    found = found[maybe_in(at_edges.value, anchor) & (maybe_in(at_crowds.value, anchor) == crowded)]
+                    found = found.assign(doc=batch["doc"].to_numpy()[found["row"]]).sort_values("doc").drop_duplicates("run")
+                    yield pd.DataFrame({"doc": found["doc"], "anchor": found["anchor"].astype("int32"), "run": found["run"], "text": [
+                        texts[r][a:b + length - 1] for r, a, b in zip(found["row"], found["start"], found["stop"])]})
+
+        return (docs.mapInPandas(contents, "doc bigint, anchor int, run bigint, text binary")
+                .groupBy("anchor", "run", "text").agg(F.min("doc").alias("doc")))
+
+    windows = (texts_around(crowded=False).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+               .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int"))
+    if not crowds.isEmpty():
+        crowded = stored(texts_around(crowded=True), "crowded", folder)
+        windows = windows.unionByName(earlier_single_windows(crowded, length))
+    windows = stored(windows, "windows", folder)  # so that the shuffled texts are gone before the runs are joined
     partly = windows.groupBy("anchor", "run").agg(F.collect_list(F.struct("a", "b")).alias("parts"))  # a run has few windows
 
     # All of a run goes where an earlier document has it, and parts of it in the first document that has it.
@@ -175,18 +192,20 @@ def repeated_windows(docs: DataFrame, length: int, folder: str) -> DataFrame:
             .select("doc", F.inline(F.when(F.col("doc") > F.col("first"), whole).otherwise(parts))))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                   crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), and ``kept``, the bytes left.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a smaller id; all strings are
     judged on the text as it came. Null texts count as empty. Ids are integers that name one document each: a row with a null
-    id loses nothing, and rows that repeat an id are treated as one document, of which all copies lose the same.
+    id loses nothing, and rows that repeat an id are treated as one document, of which all copies lose the same. ``crowd_bytes``
+    bounds what one task holds of the text around a frequent phrase, and changes no result.
     """
     spark = docs.sparkSession
     prepare(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     folder = new_run_dir(spark, "passages")
-    windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length, folder)
+    windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length, folder, crowd_bytes)
     spans = stored(windows.groupBy("doc").agg(F.collect_set(F.struct("a", "b")).alias("spans")), "spans")
     remove_run_dir(spark, folder)
     touched = spark.sparkContext.broadcast(build_bitmap(spans.select(F.xxhash64("doc").alias("key")), "key"))
