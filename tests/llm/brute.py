@@ -92,3 +92,19 @@ def vector_links(rows: list[tuple[int, list[float | None] | None]], cosine: floa
         length = math.sqrt(sum(x * x for x in scaled))
         unit[i] = [x / length for x in scaled]
     return {i: {j for j, b in unit.items() if i != j and math.sumprod(a, b) >= cosine} for i, a in unit.items()}
+
+
+def benchmark_leaks(docs: list[tuple[int, str]], items: list[tuple[int | None, str]], size: int, percent: int) -> dict[tuple, tuple[int, int]]:
+    """(document, item) -> shared shingles and shingles of the item; an item of fewer words has to fill a line."""
+    def shingles(text: str) -> set[tuple[str, ...]]:
+        words = re.findall(r"[\u0e00-\u0fff\u3040-\u9fff]|[^\W_\u0e00-\u0fff\u3040-\u9fff]+", text.lower())
+        return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} - {()}
+
+    found = {}
+    for doc, text in docs:
+        held = shingles(text).union(*map(shingles, text.split("\n")))
+        for item, wanted in items:
+            wanted = shingles(wanted)
+            if wanted and 100 * len(held & wanted) >= percent * len(wanted):
+                found[doc, item] = len(held & wanted), len(wanted)
+    return found
