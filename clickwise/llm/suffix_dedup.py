@@ -1,7 +1,7 @@
 """Removal of every passage of 50 bytes or more that also stands in an earlier document.
 
 A suffix array of the whole corpus would have to be merged from all machines. Instead, the text is cut where its content
-says so: each window of 50 bytes chooses the smallest hash of the 16-byte strings in it, its anchor. Equal windows choose
+says so: each window of 50 bytes chooses the smallest hash of the 24-byte strings in it, its anchor. Equal windows choose
 equal anchors, so consecutive windows with one anchor form a run, and only runs around the same anchor can share a window.
 
 Anchors seen in one document only are dropped at once. A run whose whole text stands in an earlier document is
@@ -26,7 +26,7 @@ from clickwise.llm.tasks import prepare
 from clickwise.session import new_run_dir, remove_run_dir, stored
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24  # longer: fewer chance meetings of unrelated text; shorter: fewer anchors
 SHARD_BYTES = 4_000_000
 CROWD_BYTES = 4_000_000  # distinct runs around one anchor that still go to one shard
 PIECE = 1 << 20  # bytes looked at together
