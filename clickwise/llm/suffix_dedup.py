@@ -27,7 +27,7 @@ from clickwise.session import new_run_dir, remove_run_dir, stored
 
 LENGTH = 50
 ANCHOR = 24  # longer: fewer chance meetings of unrelated text; shorter: fewer anchors
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 CROWD_BYTES = 4_000_000  # distinct runs around one anchor that still go to one shard
 PIECE = 1 << 20  # bytes looked at together
 PLACE_BITS = 22
