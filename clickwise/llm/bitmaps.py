@@ -1,6 +1,6 @@
-"""Fixed-size bitmaps of hashes, small enough to send to every task.
+"""Bitmaps of hashes, small enough to send to every task.
 
-A bitmap has a set number of bits whatever the table's size, so broadcasting
+A bitmap's size is bounded whatever the table's size, so broadcasting
 one is always safe. It answers "maybe present" or "surely absent": rows it lets
 through are settled by a join afterwards, so a crowded bitmap costs time and
 never changes a result.
@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from clickwise.session import shuffles_removed
 
 DEFAULT_BITS = 1 << 27  # 16 MiB
+MOST_BITS = 1 << 30  # 128 MiB
 BITS_PER_ROW = 32768  # what one value of bitmap_construct_agg holds
 
 
+def fitting_bits(rows: int) -> int:
+    """Bits that ``rows`` hashes fill by a thirtieth or so, within the bounds: a fuller bitmap lets more absent hashes through."""
+    return min(max(DEFAULT_BITS, 1 << (32 * rows - 1).bit_length()), MOST_BITS)
+
+
 def build_bitmap(df: DataFrame, column: str, bits: int = DEFAULT_BITS) -> np.ndarray:
     """A bitmap with the bit of every 64-bit hash in ``column`` set."""
     with shuffles_removed(df.sparkSession):

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.bitmaps import build_bitmap, maybe_in
+from clickwise.llm.bitmaps import build_bitmap, fitting_bits, maybe_in
 from clickwise.llm.shingles import BYTE_HASHES, Powers, mix
 from clickwise.llm.suffix_array import equal_prefixes, suffix_array
 from clickwise.llm.tasks import prepare
@@ -141,8 +141,8 @@ def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int
             for found in runs(_encoded(batch), length, powers):
                 yield found[["row", "anchor"]].drop_duplicates()[["anchor"]].astype("int32")
 
-    shared = docs.mapInPandas(anchors, "anchor int").groupBy("anchor").count().filter("count > 1")
-    wanted = context.broadcast(build_bitmap(shared, "anchor"))
+    shared = stored(docs.mapInPandas(anchors, "anchor int").groupBy("anchor").count().filter("count > 1").select("anchor"), "shared", folder)
+    wanted = context.broadcast(build_bitmap(shared, "anchor", fitting_bits(shared.count())))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
@@ -158,7 +158,7 @@ def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int
     edges = stored(distinct.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"),
                                                   F.sum(F.col("windows") + length - 1).alias("bytes")).filter("a != b"), "edges", folder)
     crowds = edges.filter(F.col("bytes") > crowd_bytes)
-    at_edges, at_crowds = (context.broadcast(build_bitmap(anchors, "anchor")) for anchors in (edges, crowds))
+    at_edges, at_crowds = (context.broadcast(build_bitmap(anchors, "anchor", fitting_bits(anchors.count()))) for anchors in (edges, crowds))
     shards = 1 + int(edges.filter(F.col("bytes") <= crowd_bytes).agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES
 
     def texts_around(crowded: bool) -> DataFrame:
@@ -185,10 +185,12 @@ def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int
     partly = windows.groupBy("anchor", "run").agg(F.collect_list(F.struct("a", "b")).alias("parts"))  # a run has few windows
 
     # All of a run goes where an earlier document has it, and parts of it in the first document that has it.
-    found = distinct.join(partly, ["anchor", "run"], "left").filter("first != last OR parts IS NOT NULL")
+    # Stored, so that Spark can split the join below where one run stands in very many documents.
+    found = stored(distinct.join(partly, ["anchor", "run"], "left").filter("first != last OR parts IS NOT NULL")
+                   .select("anchor", "run", "first", "parts"), "found", folder)
     whole = F.array(F.struct(F.col("start").alias("a"), F.col("stop").alias("b")))
     parts = F.transform("parts", lambda p: F.struct((F.col("start") + p["a"]).alias("a"), (F.col("start") + p["b"]).alias("b")))
-    return (held.join(found.select("anchor", "run", "first", "parts"), ["anchor", "run"])
+    return (held.join(found, ["anchor", "run"])
             .select("doc", F.inline(F.when(F.col("doc") > F.col("first"), whole).otherwise(parts))))
 
 
