@@ -22,6 +22,6 @@ def largest_share(rows) -> int:
 
 def test_parsing_deals_a_long_log_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "LOG_ROWS", 500)
-    parsed = ln.parse_behavior_log(made_up_log(spark, 20_000))
-    assert parsed.count() == 20_000
-    assert largest_share(parsed) <= 500
+    for parsed in (ln.parse_behavior_log(made_up_log(spark, 20_000)), ln.valid_action_filter(made_up_log(spark, 20_000))):
+        assert parsed.count() == 20_000
+        assert largest_share(parsed) <= 500
