@@ -26,15 +26,18 @@ def past_blocks(changelog: DataFrame, registry: DataFrame) -> DataFrame:
     return last.filter("op = 'add'").select("user_id").unionByName(listed)
 
 
-def user_behavior(events: DataFrame, actions: Sequence[str] = ACTIONS) -> DataFrame:
+def user_behavior(events: DataFrame, actions: Sequence[str] = ACTIONS, tasks: int | None = None) -> DataFrame:
     """Per user: events, the most in one batch, the mean stay in seconds, and the features made of these and the mix of actions.
 
     ``events`` has one row per accepted event, blocked ones included. They are counted per batch first.
+    ``tasks`` is the number of tasks to deal users to, for logs with so many that Spark's usual number would hold too much each.
     """
     mix = [f"action_{at}" for at in range(len(actions))]
     per_batch = events.groupBy("user_id", "batch_time").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.greatest("duration", F.lit(0)).cast("bigint")).alias("stay"),
         *[F.count_if(F.col("action") == action).alias(name) for action, name in zip(actions, mix)])
+    if tasks:
+        per_batch = per_batch.repartition(tasks, "user_id")
     users = per_batch.groupBy("user_id").agg(
         F.sum("n").alias("events"), F.max("n").alias("peak_events"), F.count(F.lit(1)).alias("batches"),
         F.sum("stay").alias("stay"), *[F.sum(name).alias(name) for name in mix])
