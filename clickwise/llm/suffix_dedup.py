@@ -4,9 +4,10 @@ A suffix array of the whole corpus would have to be merged from all machines. In
 says so: each window of 50 bytes chooses the smallest hash of the 24-byte strings in it, its anchor. Equal windows choose
 equal anchors, so consecutive windows with one anchor form a run, and only runs around the same anchor can share a window.
 
-Anchors seen in one document only are dropped at once. A run whose whole text stands in an earlier document is
-removed without looking closer. What is left are the edges of repeated passages: there the distinct runs around an anchor meet in
-one shard, whose suffix array is built by induced sorting and tells which of their windows an earlier document has.
+Anchors seen only once are dropped at once. A run whose whole text stands in an earlier document is removed without looking
+closer. What is left are the edges of repeated passages: there the distinct runs around an anchor meet in one shard. Those that
+agree with no other one for long enough around the anchor are left out. The suffix array of the others is built by induced
+sorting and tells which of their windows an earlier document has.
 A frequent phrase may have more surroundings than a task can hold; the windows around such an anchor are compared one by one.
 """
 
@@ -29,8 +30,10 @@ LENGTH = 50
 ANCHOR = 24  # longer: fewer chance meetings of unrelated text; shorter: fewer anchors
 SHARD_BYTES = 1_000_000
 CROWD_BYTES = 4_000_000  # distinct runs around one anchor that still go to one shard
-PIECE = 1 << 20  # bytes looked at together
+PIECE = 1 << 17  # bytes looked at together; what is worked out for them fits a core's cache
 PLACE_BITS = 22
+PARTS = 1024  # of the anchors' range of hashes, which are counted one by one
+PACKED = 1 << 20  # anchors that a task packs at once
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[list[tuple[int, int, int]], np.ndarray]]:
@@ -53,8 +56,8 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[list[tuple[int, i
 
 
 def runs(texts: list[bytes], length: int, powers: Powers) -> Iterator[pd.DataFrame]:
-    """Runs of windows with one anchor: ``row`` (the text), ``anchor``, ``run`` (hash of the run's bytes), ``start`` and
-    ``stop`` (of the windows' starts), and the run's place in ``data``."""
+    """Runs of windows with one anchor: ``row`` (the text), ``anchor``, ``at`` (where in the run the anchor is), ``run`` (hash of
+    the run's bytes), ``start`` and ``stop`` (of the windows' starts)."""
     for parts, data in _pieces(texts, length):
         if len(data) < length:
             continue
@@ -86,20 +89,63 @@ def runs(texts: list[bytes], length: int, powers: Powers) -> Iterator[pd.DataFra
         end = stop + length - 1
         text = mix((sums[end] - sums[start]) * up[start] + (end - start).astype(np.uint64))
         shift = offset[part] - at[part]
-        yield pd.DataFrame({"row": row[part], "anchor": grams[place].view(np.int64), "run": text.view(np.int64),
+        yield pd.DataFrame({"row": row[part], "anchor": grams[place].view(np.int64), "at": place - start, "run": text.view(np.int64),
                             "start": start + shift, "stop": stop + shift})
 
 
+def packed_anchors(anchors: np.ndarray) -> pd.DataFrame:
+    """Anchors (unsigned) by ``part`` of their range, each at most twice: that is enough to tell that it occurs again.
+
+    Their bytes are swapped, since chosen as the smallest they crowd at the lower end.
+    """
+    anchors = np.sort(anchors.byteswap())
+    anchors = anchors[np.concatenate([np.ones(min(2, len(anchors)), bool), anchors[2:] != anchors[:-2]])]
+    part = (anchors // np.uint64((1 << 64) // PARTS)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    return pd.DataFrame({"part": part[first], "anchors": [x.tobytes() for x in np.split(anchors, first[1:])]})
+
+
+def repeated_anchors(packed: pd.DataFrame) -> pd.DataFrame:
+    """The anchors that occur more than once in one part of the range."""
+    anchors = np.sort(np.frombuffer(b"".join(packed["anchors"]), np.uint64))
+    again = anchors[1:][anchors[1:] == anchors[:-1]]
+    return pd.DataFrame({"anchor": again[np.diff(again, prepend=~again[:1]) != 0].byteswap().view(np.int64)})
+
+
 def _encoded(batch: pd.DataFrame) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
 
 
+def may_share(batch: pd.DataFrame, length: int, steps: int = 4) -> np.ndarray:
+    """Per distinct run (``at``, ``text``), whether another one may have a window of it.
+
+    Equal windows hold their anchor at the same place, so both runs agree in ``length`` bytes around it. For some step they also
+    agree in the fewest bytes to the left and to the right that any window of that step holds, and these are compared as hashes.
+    """
+    sizes = batch["text"].str.len().to_numpy()
+    data = np.frombuffer(b"".join(batch["text"]), np.uint8)
+    up, down = Powers().upto(len(data) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_HASHES[data] * down[:len(data)], dtype=np.uint64)])
+    start = np.cumsum(sizes) - sizes
+    at, found = start + batch["at"].to_numpy(), np.zeros(len(batch), bool)
+    cuts = np.linspace(0, length - ANCHOR + 1, steps + 1).astype(int)  # of how many bytes of a window precede its anchor
+    for least, most in zip(cuts[:-1], cuts[1:] - 1):
+        a, b = at - least, at + length - most
+        here = np.flatnonzero((a >= start) & (b <= start + sizes))
+        _, key, times = np.unique((sums[b[here]] - sums[a[here]]) * up[a[here]], return_inverse=True, return_counts=True)
+        found[here[times[key] > 1]] = True
+    return found
+
+
 def earlier_windows(batch: pd.DataFrame, length: int) -> pd.DataFrame:
-    """For distinct runs (``anchor``, ``run``, ``doc``, ``text``) the windows that a run of a smaller ``doc`` has: ``a`` to ``b``."""
+    """For distinct runs (``anchor``, ``at``, ``run``, ``doc``, ``text``) the windows that a run of a smaller ``doc`` has: ``a`` to ``b``."""
+    batch = batch[may_share(batch, length)]
     sizes = batch["text"].str.len().to_numpy()
     data = np.frombuffer(b"".join(batch["text"]), np.uint8)
     owner = np.repeat(np.arange(len(batch)), sizes)
     at = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    if not len(data):
+        return pd.DataFrame({"anchor": [], "run": [], "a": [], "b": []}, dtype="int64")
     order = suffix_array(data, length)
     equal = equal_prefixes(data, order, length)
     # Windows that reach into the next run are none. They may part equal windows in the order, so they go first.
@@ -131,24 +177,32 @@ def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int
     """``doc``, and ``a`` to ``b`` (exclusive): starts of windows that also start in a smaller ``doc``. Needs doc and text.
 
     The result reads tables kept in ``folder``.
-    Tables carry the lower half of an anchor's hash. Anchors that share it are only looked at together.
+    Which anchors are shared is told by their whole hash. Later tables carry its lower half; anchors that share it are only looked at together.
     """
     context = docs.sparkSession.sparkContext
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
+        powers, waiting, size = Powers(), [], 0
         for batch in batches:
             for found in runs(_encoded(batch), length, powers):
-                yield found[["row", "anchor"]].drop_duplicates()[["anchor"]].astype("int32")
-
-    shared = stored(docs.mapInPandas(anchors, "anchor int").groupBy("anchor").count().filter("count > 1").select("anchor"), "shared", folder)
+                waiting.append(found["anchor"].to_numpy().view(np.uint64))
+                size += len(found)
+                if size >= PACKED:
+                    yield packed_anchors(np.concatenate(waiting))
+                    waiting, size = [], 0
+        if size:
+            yield packed_anchors(np.concatenate(waiting))
+
+    shared = stored(docs.mapInPandas(anchors, "part int, anchors binary").groupBy("part")
+                    .applyInPandas(repeated_anchors, "anchor bigint"), "shared", folder)
     wanted = context.broadcast(build_bitmap(shared, "anchor", fitting_bits(shared.count())))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
         for batch in batches:
-            for found in runs(_encoded(batch), length, powers):
-                found = found[maybe_in(wanted.value, found["anchor"].to_numpy())]
+            kept = [found[maybe_in(wanted.value, found["anchor"].to_numpy())] for found in runs(_encoded(batch), length, powers)]
+            if kept:
+                found = pd.concat(kept)
                 yield found.assign(doc=batch["doc"].to_numpy()[found["row"]], anchor=found["anchor"].astype("int32"))[
                     ["doc", "anchor", "run", "start", "stop"]]
 
@@ -165,16 +219,18 @@ def repeated_windows(docs: DataFrame, length: int, folder: str, crowd_bytes: int
         def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             powers = Powers()
             for batch in batches:
-                texts = _encoded(batch)
+                texts, kept = _encoded(batch), []
                 for found in runs(texts, length, powers):
-                    anchor = found["anchor"].to_numpy()
-                    found = found[maybe_in(at_edges.value, anchor) & (maybe_in(at_crowds.value, anchor) == crowded)]
+                    found = found[maybe_in(at_edges.value, found["anchor"].to_numpy())]
+                    kept.append(found[maybe_in(at_crowds.value, found["anchor"].to_numpy()) == crowded])
+                if kept:
+                    found = pd.concat(kept)
                     found = found.assign(doc=batch["doc"].to_numpy()[found["row"]]).sort_values("doc").drop_duplicates("run")
-                    yield pd.DataFrame({"doc": found["doc"], "anchor": found["anchor"].astype("int32"), "run": found["run"], "text": [
+                    yield pd.DataFrame({"doc": found["doc"], "anchor": found["anchor"].astype("int32"), "at": found["at"], "run": found["run"], "text": [
                         texts[r][a:b + length - 1] for r, a, b in zip(found["row"], found["start"], found["stop"])]})
 
-        return (docs.mapInPandas(contents, "doc bigint, anchor int, run bigint, text binary")
-                .groupBy("anchor", "run", "text").agg(F.min("doc").alias("doc")))
+        return (docs.mapInPandas(contents, "doc bigint, anchor int, at int, run bigint, text binary")
+                .groupBy("anchor", "at", "run", "text").agg(F.min("doc").alias("doc")))
 
     windows = (texts_around(crowded=False).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
                .applyInPandas(lambda batch: earlier_windows(batch, length), "anchor int, run bigint, a int, b int"))
@@ -208,7 +264,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     folder = new_run_dir(spark, "passages")
     windows = repeated_windows(texts.filter("doc IS NOT NULL AND text IS NOT NULL"), length, folder, crowd_bytes)
-    spans = stored(windows.groupBy("doc").agg(F.collect_set(F.struct("a", "b")).alias("spans")), "spans")
+    spans = stored(windows.groupBy("doc").agg(F.collect_list(F.struct("a", "b")).alias("spans")), "spans")
     remove_run_dir(spark, folder)
     touched = spark.sparkContext.broadcast(build_bitmap(spans.select(F.xxhash64("doc").alias("key")), "key"))
 
