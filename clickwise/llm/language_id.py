@@ -126,7 +126,8 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_
                     scores.append(float(1 / np.exp(row - row[best]).sum()))
             yield pd.DataFrame({"lang": langs, "score": scores})
 
-    guess = F.pandas_udf(score, "lang string, score double")
+    # Otherwise Spark would move a filter on the language below this step and predict twice, with two Python workers for every task.
+    guess = F.pandas_udf(score, "lang string, score double").asNondeterministic()
     return (docs.withColumn("_guess", guess(F.col(text_col)))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c not in (lang_col, score_col)], F.col("_guess.lang").alias(lang_col),
                     F.col("_guess.score").alias(score_col)))

@@ -104,13 +104,15 @@ def smallest_reachable(links: np.ndarray) -> np.ndarray:
         root = lowest
 
 
-def _scan(docs: DataFrame, words: int, percent: int, word_bytes: np.ndarray, schema: str, rows) -> DataFrame:
-    """Run ``rows(doc, shingles)`` on every document; it yields output tuples."""
+def _scan(docs: DataFrame, words: int, percent: int, word_bytes: np.ndarray, schema: str, rows, wanted=None) -> DataFrame:
+    """Run ``rows(doc, shingles)`` on every document, or on those that ``wanted(batch)`` marks; it yields output tuples."""
     columns = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
         for batch in batches:
+            if wanted:
+                batch = batch[wanted(batch)]
             found = [row for doc, tokens in zip(batch["doc"], shingle_sets(batch["text"].tolist(), words, word_bytes, powers))
                      for row in rows(doc, tokens)]
             yield pd.DataFrame(found, columns=columns)
@@ -202,19 +204,18 @@ def _verify(texts: DataFrame, members: DataFrame, classes: DataFrame, words: int
     """Links within each family: ``set_id``, a set it is ``linked`` to (itself if to none), and how many documents it links."""
     context = texts.sparkSession.sparkContext
     members = materialize(members.join(classes, "set_id").select("set_id", "family", "root", "copies"))
-    wanted = context.broadcast(build_bitmap(members.select(F.xxhash64("root").alias("key")), "key"))
+    roots = context.broadcast(build_bitmap(members.select(F.xxhash64("root").alias("key")), "key"))
     keyed = texts.select("doc", F.xxhash64("doc").alias("key"), "text")
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.loc[maybe_in(wanted.value, batch["key"].to_numpy(np.int64)), ["doc", "text"]]
+    def maybe_root(batch: pd.DataFrame) -> np.ndarray:
+        return maybe_in(roots.value, batch["key"].to_numpy(np.int64))
 
     def whole(doc, tokens):
         if len(tokens):
             yield _set_hash(tokens), len(tokens), tokens.view(np.int64)
 
-    held = _scan(keyed.mapInPandas(pick, "doc bigint, text string"), words, percent, SPACED_WORDS,
-                 "set_id bigint, n bigint, tokens array<bigint>", whole)
+    # Picked and scanned in one step: two Python steps in a row would keep two Python workers for every running task.
+    held = _scan(keyed, words, percent, SPACED_WORDS, "set_id bigint, n bigint, tokens array<bigint>", whole, maybe_root)
     rows = materialize(members.join(held, "set_id"))
     weight = F.greatest(F.col("n") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))
     blocks = rows.groupBy("family").agg(F.ceil(F.sum(weight)).cast("int").alias("blocks"))

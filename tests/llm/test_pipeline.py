@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from clickwise.llm import ngram_join
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -42,3 +43,28 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def python_steps(df, capsys) -> int:
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    return plan.count("ArrowEvalPython") + plan.count("MapInPandas")
+
+
+def test_languages_are_predicted_once(spark, capsys):
+    docs = spark.createDataFrame(made_up_documents(True), SCHEMA)
+    assert python_steps(corpus_pipeline.keep_known_languages(spark, docs, ""), capsys) == 1
+
+
+def test_near_duplicates_keep_one_python_worker_for_a_task(spark, capsys, monkeypatch):
+    steps, materialize = [], ngram_join.materialize
+
+    def seen(df):
+        steps.append(python_steps(df, capsys))
+        return materialize(df)
+
+    monkeypatch.setattr(ngram_join, "materialize", seen)
+    docs = spark.createDataFrame(made_up_documents(True), SCHEMA)
+    assert ngram_join.near_duplicates(docs).count() == docs.count()
+    assert max(steps) == 1
